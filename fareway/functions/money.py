@@ -26,7 +26,7 @@ def exact_value(col: Column) -> Column:
 def format_mib(size_bytes: Column) -> Column:
     """Bytes as mebibytes with exactly two decimals, half-even, no separators."""
     mib = size_bytes.cast("decimal(38,10)") / F.lit(1048576)
-    return F.format_number(F.bround(mib, 2), "0.00")
+    return F.call_function("format_number", F.bround(mib, 2), F.lit("0.00"))
 
 
 def safe_ratio(num: Column, den: Column) -> Column:
