@@ -11,7 +11,7 @@ from fareway.functions.calendar import (
     ts_literal,
 )
 from fareway.functions.fingerprint import canonical_double_text, canonical_text, fingerprint, row_fingerprint
-from fareway.functions.money import exact_sum, format_mib, safe_ratio
+from fareway.functions.money import exact_sum, exact_value, format_mib, safe_ratio
 from fareway.functions.typing import (
     NULL_TOKENS,
     all_valid,
@@ -26,7 +26,7 @@ from fareway.functions.typing import (
 
 __all__ = [
     "NULL_TOKENS", "all_valid", "canonical_double_text", "canonical_text", "day_literal",
-    "exact_sum", "file_month", "fingerprint", "format_mib", "hour_start", "invalid_columns",
+    "exact_sum", "exact_value", "file_month", "fingerprint", "format_mib", "hour_start", "invalid_columns",
     "month_file_name", "month_start", "name_bound_value", "null_if_token", "outside_file_month",
     "parse_timestamp", "row_fingerprint", "safe_ratio", "strict_valid", "to_day", "ts_literal",
     "type_by_name", "type_strict",
