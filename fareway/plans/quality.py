@@ -442,7 +442,7 @@ WITH r AS (
     CASE WHEN total_amount IS NULL THEN 'total_missing' END,
     CASE WHEN CAST(lpep_pickup_datetime AS DATE) < CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2})\\.', 1) || '-01' AS DATE)
            OR CAST(lpep_pickup_datetime AS DATE) >= CAST(regexp_extract(source_file, '_(\\d{4}-\\d{2})\\.', 1) || '-01' AS DATE) + INTERVAL 1 MONTH
-         THEN 'pickup_outside_file_month' END], x -> x IS NOT NULL) AS reasons
+         THEN 'pickup_outside_file_month' END], lambda x: x IS NOT NULL) AS reasons
   FROM green_trips)
 SELECT source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULocationID,
        DOLocationID, trip_distance, fare_amount, total_amount, reasons
