@@ -116,7 +116,8 @@ def invalid_columns(spec: DatasetSpec) -> Column:
         if not isinstance(c.incremental, T.StringType)
     ]
     names = F.array(*checks) if checks else F.array().cast("array<string>")
-    return F.array_sort(F.filter(names, lambda x: x.isNotNull()))
+    # Removing NULLs with array_except keeps the expression in generated code.
+    return F.array_sort(F.array_except(names, F.array(F.lit(None).cast("string"))))
 
 
 def all_valid(spec: DatasetSpec) -> Column:

@@ -78,18 +78,23 @@ def first_files(with_ids: DataFrame) -> DataFrame:
 
 
 def collisions(trips: DataFrame) -> DataFrame:
+    """Ids whose rows differ somewhere besides the file name, with row, variant and file counts.
+
+    Two aggregations: per (id, content) the rows and the set of files (at most
+    one entry per monthly file), then per id. A fingerprint repeated on a third
+    of all rows is still one variant with a bounded file set.
+    """
     g = with_fingerprint(trips)
-    per_variant = g.groupBy("unique_row_id", *GREEN_CONTENT).agg(F.count(F.lit(1)).alias("n"))
+    per_variant = g.groupBy("unique_row_id", *GREEN_CONTENT).agg(
+        F.count(F.lit(1)).alias("n"), F.collect_set("source_file").alias("fs"))
     per_id = (per_variant.groupBy("unique_row_id")
-                         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"))
+                         .agg(F.count(F.lit(1)).alias("variants"), F.sum("n").alias("rows"),
+                              F.array_distinct(F.flatten(F.collect_list("fs"))).alias("fs"))
                          .where(F.col("variants") > 1))
-    files = (g.join(per_id.select("unique_row_id"), "unique_row_id", "left_semi")
-              .groupBy("unique_row_id")
-              .agg(F.countDistinct("source_file").alias("files"),
-                   F.min("source_file").alias("first_file")))
-    return per_id.join(files, "unique_row_id").select(
+    return per_id.select(
         "unique_row_id", F.col("rows").cast("bigint").alias("rows"),
-        F.col("variants").cast("bigint").alias("variants"), "files", "first_file")
+        F.col("variants").cast("bigint").alias("variants"),
+        F.size("fs").cast("bigint").alias("files"), F.array_min("fs").alias("first_file"))
 
 
 def fingerprint_collisions(spark: SparkSession, folder: str) -> DataFrame:
@@ -404,7 +409,8 @@ def reasons(trips: DataFrame) -> Column:
          (p.cast("date") < start) | (p.cast("date") >= F.add_months(start, 1))),
     ]
     tagged = F.array(*[F.when(F.coalesce(cond, F.lit(False)), F.lit(code)) for code, cond in checks])
-    return F.filter(tagged, lambda x: x.isNotNull())
+    # The codes are distinct, so removing NULLs with array_except keeps their order.
+    return F.array_except(tagged, F.array(F.lit(None).cast("string")))
 
 
 def tag_reasons(trips: DataFrame) -> DataFrame:
