@@ -152,3 +152,32 @@ def test_file_positions_across_splits(spark, scratch):
     finally:
         spark.conf.unset("spark.sql.files.maxPartitionBytes")
     assert got == [(k, k) for k in range(3000)]
+
+
+def test_history_read_is_pruned_to_batch_months(spark, scratch):
+    land = f"{scratch}/landing"
+    jan = month_file(land, "2021-01", [yellow_row(pickup="2021-01-05 10:00:00")])
+    feb = month_file(land, "2021-02", [yellow_row(pickup="2021-02-03 10:00:00")])
+    tables = LoadTables(f"{scratch}/h", f"{scratch}/s")
+    loads.load_months(spark, YELLOW, [jan, feb], tables)
+    ids = loads.history_ids_for(spark, YELLOW, tables, [__import__("datetime").date(2021, 2, 1)], False)
+    plan = ids._jdf.queryExecution().executedPlan().toString()
+    assert "PushedFilters: [Or(IsNull(tpep_pickup_datetime)" in plan
+    assert ids.count() == 1
+
+
+def test_pruning_keeps_ids_shifted_by_long_vendor_text(spark, scratch):
+    # Made-up rows whose fingerprints collide across months: the February row's
+    # vendor text ends in a timestamp, so its pickup sits where March's row has
+    # its dropoff, and the two concatenations are equal.
+    land = f"{scratch}/landing"
+    shifted = yellow_row(vendor="92021-01-31 23:59:59", pickup="2021-02-01 00:10:00", dropoff=None)
+    feb = month_file(land, "2021-02", [shifted])
+    plain = yellow_row(vendor="9", pickup="2021-01-31 23:59:59", dropoff="2021-02-01 00:10:00")
+    mar = month_file(land, "2021-03", [plain, yellow_row(pickup="2021-03-02 10:00:00")])
+    tables = LoadTables(f"{scratch}/h", f"{scratch}/s")
+    loads.load_months(spark, YELLOW, [feb], tables)
+    report = loads.load_months(spark, YELLOW, [mar], tables).first()
+    assert report["rows_inserted"] == 1
+    h = loads.history(spark, YELLOW, tables.history)
+    assert h.select("unique_row_id").distinct().count() == 2
