@@ -14,6 +14,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fareway.session import shared_dir
 from fareway.sources.tables import green_trips, taxi_zones
 
 CHECKPOINT_EVERY = 5
@@ -45,6 +46,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     iteration is one join and one aggregation with no action; convergence
     (largest change below ``tol``) is checked when lineage is cut.
     """
+    shared_dir(trips.sparkSession)  # checkpoints go to the session's shared folder
     spark = trips.sparkSession
     vertex = nodes(trips).checkpoint(eager=True)
     n = vertex.count()
@@ -85,6 +87,7 @@ def components(trips: DataFrame, min_trips: int = 1, max_iter: int = 1000) -> Da
     Label propagation: every node repeatedly takes the smallest label among
     itself and its neighbours until no label changes.
     """
+    shared_dir(trips.sparkSession)  # checkpoints go to the session's shared folder
     pairs = weighted_edges(trips)
     undirected = (pairs.select(F.least("src", "dst").alias("a"), F.greatest("src", "dst").alias("b"), "w")
                        .groupBy("a", "b").agg(F.sum("w").alias("w"))
@@ -114,6 +117,7 @@ def zone_flow_components(spark: SparkSession, folder: str) -> DataFrame:
 def hops_from(trips: DataFrame, zones: DataFrame, start_zone: str = "East Harlem North",
               max_iter: int = 10_000) -> DataFrame:
     """Fewest trip hops from any zone id named ``start_zone`` to every reachable id (BFS)."""
+    shared_dir(trips.sparkSession)  # checkpoints go to the session's shared folder
     edges = (trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
                   .select(F.col("PULocationID").alias("src"), F.col("DOLocationID").alias("dst"))
                   .distinct().checkpoint(eager=True))

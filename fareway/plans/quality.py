@@ -455,3 +455,42 @@ SELECT source_file, VendorID, lpep_pickup_datetime, lpep_dropoff_datetime, PULoc
 FROM r WHERE len(reasons) > 0
 """
 
+
+
+# --- the two load paths side by side -----------------------------------------------------
+
+def typing_disagreements(raw: DataFrame, spec: DatasetSpec = YELLOW) -> DataFrame:
+    """Per file and column: fields the two load paths read differently.
+
+    ``refresh_nulls`` counts non-NULL texts the name-bound (refresh) reader
+    turns into NULL -- missing-value tokens, or text its type cannot hold.
+    ``strict_rejects`` counts fields the strict positional (incremental) reader
+    rejects, each of which fails its whole file. ``both_differ`` counts fields
+    both readers accept but whose values print differently -- an id written
+    ``01`` stays text in the strict reader and becomes 1 in the refresh reader.
+    """
+    from fareway.functions import name_bound_value, strict_valid
+    from fareway.functions.typing import strict_value
+
+    columns = list(spec.columns)
+    aggs = []
+    for c in columns:
+        text = F.col(c.name)
+        refreshed = name_bound_value(text, c.refresh)
+        strict_ok = strict_valid(text, c.incremental)
+        strict = strict_value(text, c.incremental)
+        differ = (strict_ok & refreshed.isNotNull() & strict.isNotNull()
+                  & (refreshed.cast("string") != strict.cast("string")))
+        aggs += [
+            F.count(F.when(text.isNotNull() & refreshed.isNull(), 1)).alias(f"refresh_nulls__{c.name}"),
+            F.count(F.when(~strict_ok, 1)).alias(f"strict_rejects__{c.name}"),
+            F.count(F.when(F.coalesce(differ, F.lit(False)), 1)).alias(f"both_differ__{c.name}"),
+        ]
+    wide = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), *aggs)
+    return _unpivot_counts(wide, ["source_file", "rows"], [c.name for c in columns],
+                           ["refresh_nulls", "strict_rejects", "both_differ"])
+
+
+def typing_disagreements_by_file(spark: SparkSession, folder: str) -> DataFrame:
+    """Per yellow file and column, how the refresh and incremental readers disagree."""
+    return typing_disagreements(yellow_trips(spark, folder))

@@ -33,13 +33,20 @@ def build_session(app_name: str = "fareway", master: str | None = None,
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The cluster's shared checkpoint folder; an error if none is configured."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext._jsc.sc().getCheckpointDir()
-    if hasattr(folder, "isDefined"):
-        folder = folder.get() if folder.isDefined() else None
-    if not folder:
-        raise RuntimeError("spark.checkpoint.dir is not set; pass an explicit work folder")
-    return str(folder).rstrip("/")
+    """The cluster's shared checkpoint folder, as the session names it.
+
+    The context's checkpoint folder wins; otherwise ``spark.checkpoint.dir``
+    from the session's configuration is applied to the context. Without
+    either, jobs that checkpoint cannot run: an error says so.
+    """
+    current = spark.sparkContext._jsc.sc().getCheckpointDir()
+    if current.isDefined():
+        return str(current.get()).rstrip("/")
+    named = spark.conf.get("spark.checkpoint.dir", None)
+    if not named:
+        raise RuntimeError("no checkpoint folder: set spark.checkpoint.dir to a shared folder")
+    spark.sparkContext.setCheckpointDir(named)
+    return named.rstrip("/")
 
 
 def _hadoop_fs(spark: SparkSession, path: str):

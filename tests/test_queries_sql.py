@@ -121,3 +121,22 @@ def test_profile_columns(spark, odd):
             assert r["null_count"] == n - r["non_null_count"]
         shape = profiling.profile_table_shape(spark, odd, table).first()
         assert (shape["row_count"], shape["column_count"], shape["cell_count"]) == (n, len(df.columns), n * len(df.columns))
+
+
+def test_typing_disagreements_on_made_up_rows(spark):
+    from fareway.schemas import YELLOW
+    from tests.helpers import yellow_row
+
+    rows = [yellow_row(), yellow_row(passengers="1.0", pu="01"), yellow_row(vendor="N/A", flag="NA"),
+            yellow_row(fare="", distance="abc")]
+    df = spark.createDataFrame([["yellow_tripdata_2021-01.csv", *r] for r in rows],
+                               ["source_file", *YELLOW.names])
+    got = {r["column_name"]: (r["rows"], r["refresh_nulls"], r["strict_rejects"], r["both_differ"])
+           for r in quality.typing_disagreements(df).collect()}
+    assert got["passenger_count"] == (4, 0, 1, 0)
+    assert got["PULocationID"] == (4, 0, 0, 1)
+    assert got["VendorID"] == (4, 1, 0, 0)
+    assert got["store_and_fwd_flag"] == (4, 1, 0, 0)
+    assert got["fare_amount"] == (4, 1, 1, 0)
+    assert got["trip_distance"] == (4, 1, 1, 0)
+    assert got["tip_amount"] == (4, 0, 0, 0)
