@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from fareway.functions import file_month, outside_file_month, parse_timestamp, row_fingerprint
 from fareway.functions.typing import is_null_token
 from fareway.operators.joins import broadcast_if_small
-from fareway.plans.loads import file_verdicts
+from fareway.plans.loads import file_ordinal, file_verdicts
 from fareway.schemas import GREEN, YELLOW, DatasetSpec
 from fareway.sources.tables import green_trips, taxi_zones, yellow_trips
 
@@ -72,9 +72,22 @@ FROM green_trips
 GREEN_CONTENT = [c.name for c in GREEN.columns]
 
 
+def file_names(df: DataFrame) -> list[str]:
+    """The distinct monthly file names of a trip table, in merge (name) order.
+
+    One name per monthly file reaches the driver; the list lets per-id
+    minimums run over small integer ordinals in hash aggregations.
+    """
+    return sorted(r[0] for r in df.select("source_file").distinct().collect() if r[0] is not None)
+
+
 def first_files(with_ids: DataFrame) -> DataFrame:
     """One row per id: the smallest ``source_file`` holding it (files merge in name order)."""
-    return with_ids.groupBy("unique_row_id").agg(F.min("source_file").alias("first_file"))
+    names = file_names(with_ids)
+    ordinal = file_ordinal(F.col("source_file"), names)
+    firsts = with_ids.groupBy("unique_row_id").agg(F.min(ordinal).alias("__first"))
+    return firsts.select("unique_row_id",
+                         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("__first")).alias("first_file"))
 
 
 def collisions(trips: DataFrame) -> DataFrame:
@@ -156,11 +169,14 @@ WHERE d.source_file <> d.first_file
 
 def merge_outcomes(trips: DataFrame) -> DataFrame:
     g = with_fingerprint(trips)
-    pairs = g.groupBy("unique_row_id", "source_file").agg(F.count(F.lit(1)).alias("n"))
+    names = file_names(g)
+    pairs = g.groupBy("unique_row_id", file_ordinal(F.col("source_file"), names).alias("ordinal")).agg(
+        F.count(F.lit(1)).alias("n"))
     # An id appears in at most one pair per file, so each window group is
     # bounded by the number of files, whatever the id's row count.
     by_id = Window.partitionBy("unique_row_id")
-    pairs = pairs.withColumn("first", F.col("source_file") == F.min("source_file").over(by_id))
+    pairs = pairs.withColumn("first", F.col("ordinal") == F.min("ordinal").over(by_id)).withColumn(
+        "source_file", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("ordinal")))
     out = pairs.groupBy("source_file").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("first"), F.col("n")).otherwise(0)).alias("kept_rows"),
