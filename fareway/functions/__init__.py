@@ -1,14 +1,12 @@
 """Column expressions shared by every job (all built-in Spark functions)."""
 
 from fareway.functions.calendar import (
-    day_literal,
     file_month,
     hour_start,
     month_file_name,
     month_start,
     outside_file_month,
     to_day,
-    ts_literal,
 )
 from fareway.functions.fingerprint import canonical_double_text, canonical_text, fingerprint, row_fingerprint
 from fareway.functions.money import exact_sum, exact_value, format_mib, safe_ratio
@@ -25,9 +23,9 @@ from fareway.functions.typing import (
 )
 
 __all__ = [
-    "NULL_TOKENS", "all_valid", "canonical_double_text", "canonical_text", "day_literal",
+    "NULL_TOKENS", "all_valid", "canonical_double_text", "canonical_text",
     "exact_sum", "exact_value", "file_month", "fingerprint", "format_mib", "hour_start", "invalid_columns",
     "month_file_name", "month_start", "name_bound_value", "null_if_token", "outside_file_month",
-    "parse_timestamp", "row_fingerprint", "safe_ratio", "strict_valid", "to_day", "ts_literal",
+    "parse_timestamp", "row_fingerprint", "safe_ratio", "strict_valid", "to_day",
     "type_by_name", "type_strict",
 ]

@@ -45,12 +45,3 @@ def outside_file_month(ts: Column, file_name: Column) -> Column:
 def month_file_name(dataset: Column, period: Column) -> Column:
     """``{dataset}_tripdata_YYYY-MM.csv`` for a month given by any date in it."""
     return F.format_string("%s_tripdata_%s.csv", dataset, F.date_format(period, "yyyy-MM"))
-
-
-def day_literal(day: str) -> Column:
-    return F.lit(day).cast("date")
-
-
-def ts_literal(ts: str) -> Column:
-    """A wall-clock timestamp literal (``'...'::timestamp``)."""
-    return F.lit(ts).cast("timestamp_ntz")

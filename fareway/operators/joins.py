@@ -8,7 +8,7 @@ decides at run time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension (in rows) the joins broadcast without asking the planner.
@@ -57,8 +57,3 @@ def anti_join_new(source: DataFrame, target_keys: DataFrame, key: str) -> DataFr
     """
     keys = target_keys.select(key).where(F.col(key).isNotNull()).distinct()
     return source.join(keys, key, "left_anti")
-
-
-def key_equal(left: Column, right: Column) -> Column:
-    """NULL-safe equality (NULL equals NULL)."""
-    return left.eqNullSafe(right)

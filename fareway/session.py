@@ -7,8 +7,6 @@ under a folder the caller passes in.
 
 from __future__ import annotations
 
-import uuid
-
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
@@ -64,8 +62,3 @@ def file_exists(spark: SparkSession, path: str) -> bool:
 def table_exists(spark: SparkSession, path: str) -> bool:
     """A Parquet table exists once a write to its folder has committed."""
     return file_exists(spark, f"{path.rstrip('/')}/_SUCCESS")
-
-
-def work_folder(spark: SparkSession, purpose: str) -> str:
-    """A fresh, uniquely named folder under the shared checkpoint folder."""
-    return f"{shared_dir(spark)}/{purpose}-{uuid.uuid4().hex[:12]}"

@@ -78,14 +78,13 @@ def reload_staging(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, path: str, key: str,
-                      schema: T.StructType, partition_by: list[str] | None = None) -> DataFrame:
+                      schema: T.StructType, partition_by: list[str] | None = None) -> None:
     """Insert the source rows whose ``key`` is not yet in the target; never update or delete.
 
-    Rows sharing a new key inside the source are all inserted (there is no
-    uniqueness constraint). Returns the inserted rows as a lazy frame over the
-    source (before the append), for reporting.
+    ``MERGE ... WHEN NOT MATCHED THEN INSERT``: rows sharing a new key inside
+    the source are all inserted (there is no uniqueness constraint), and a
+    replay of the same source inserts nothing. The target is read (its key
+    column only) before the append commits.
     """
     target_keys = spark.read.parquet(path).select(key)
-    new_rows = anti_join_new(source, target_keys, key)
-    append_rows(new_rows, path, schema, partition_by)
-    return new_rows
+    append_rows(anti_join_new(source, target_keys, key), path, schema, partition_by)

@@ -181,3 +181,20 @@ def test_pruning_keeps_ids_shifted_by_long_vendor_text(spark, scratch):
     assert report["rows_inserted"] == 1
     h = loads.history(spark, YELLOW, tables.history)
     assert h.select("unique_row_id").distinct().count() == 2
+
+
+def test_sink_merge_insert_only(spark, scratch):
+    from pyspark.sql import types as T
+
+    from fareway.sinks.tables import ensure_table, merge_insert_only, read_table
+
+    schema = T.StructType([T.StructField("id", T.StringType()), T.StructField("v", T.LongType())])
+    target = f"{scratch}/t"
+    assert ensure_table(spark, target, schema)
+    assert not ensure_table(spark, target, schema)
+    batch = spark.createDataFrame([("a", 1), ("a", 2), ("b", 3)], schema)
+    merge_insert_only(spark, batch, target, "id", schema)
+    merge_insert_only(spark, spark.createDataFrame([("a", 9), ("c", 4)], schema), target, "id", schema)
+    merge_insert_only(spark, batch, target, "id", schema)
+    got = sorted(tuple(r) for r in read_table(spark, target, schema).collect())
+    assert got == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
