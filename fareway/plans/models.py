@@ -47,19 +47,28 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
     return train, test
 
 
-def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str,
-                   model_path: str, seed: int = 7) -> DataFrame:
+def _gbt(features: list[str], label: str, seed: int = 7, depth: int = 6, step: float = 0.2,
+         iterations: int = 60, min_leaf: int = 1) -> Pipeline:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType="absolute",
-                       maxIter=60, maxDepth=6, stepSize=0.2, seed=seed, maxBins=300)
-    model = Pipeline(stages=[assembler, gbt]).fit(train)
-    model.write().overwrite().save(model_path)
-    median = train.agg(F.median(label)).first()[0]
-    scored = model.transform(test)
+                       maxIter=iterations, maxDepth=depth, stepSize=step, seed=seed, maxBins=300,
+                       minInstancesPerNode=min_leaf)
+    return Pipeline(stages=[assembler, gbt])
+
+
+def _scores(scored: DataFrame, label: str, median: float, prediction: Column) -> DataFrame:
     return scored.agg(
         F.count(F.lit(1)).alias("test_rows"),
         F.avg(F.abs(F.col(label) - F.lit(median))).alias("mae_baseline"),
-        F.avg(F.abs(F.col(label) - F.col("prediction"))).alias("mae_model"))
+        F.avg(F.abs(F.col(label) - prediction)).alias("mae_model"))
+
+
+def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str,
+                   model_path: str) -> DataFrame:
+    model = _gbt(features, label).fit(train)
+    model.write().overwrite().save(model_path)
+    median = train.agg(F.median(label)).first()[0]
+    return _scores(model.transform(test), label, median, F.col("prediction"))
 
 
 def _report(train: DataFrame, scores: DataFrame) -> DataFrame:
@@ -69,7 +78,13 @@ def _report(train: DataFrame, scores: DataFrame) -> DataFrame:
 
 
 def tip_model(trips: DataFrame, model_path: str) -> DataFrame:
-    """Predict card tips from fare, distance, duration, time and zones; report test MAE."""
+    """Predict card tips from fare, distance, duration, time and zones; report test MAE.
+
+    Tips are a share of the fare, so the trees learn the tip-to-fare ratio
+    (absolute-error loss, i.e. its conditional median) on trips with a positive
+    fare, and the prediction is that ratio times the fare. Trips without a
+    positive fare are predicted by the median training tip of such trips.
+    """
     rows = trips.where((F.col("payment_type") == 1) & F.col("tip_amount").isNotNull()
                        & F.col("fare_amount").isNotNull() & F.col("trip_distance").isNotNull())
     feats = rows.select(
@@ -81,7 +96,20 @@ def tip_model(trips: DataFrame, model_path: str) -> DataFrame:
     train, test = _split(feats)
     features = ["fare_amount", "trip_distance", "duration", "hour", "weekday",
                 "PULocationID_f", "DOLocationID_f", "VendorID_f"]
-    return _report(train, _fit_and_score(train, test, features, "label", model_path))
+    positive = F.col("fare_amount") > 0
+    # Spark's boosted trees start from a mean-fitted tree, so a few huge ratios
+    # from tiny fares would dominate it: the training ratio is clipped to [0, 1].
+    ratio = F.least(F.greatest(F.col("label") / F.col("fare_amount"), F.lit(0.0)), F.lit(1.0))
+    ratio_rows = train.where(positive).withColumn("ratio", ratio)
+    # The ratio is mostly noise around its median: shallow trees, small steps
+    # and large leaves keep the model from chasing it.
+    model = _gbt(features, "ratio", depth=3, step=0.05, iterations=40, min_leaf=200).fit(ratio_rows)
+    model.write().overwrite().save(model_path)
+    median = train.agg(F.median("label")).first()[0]
+    other = train.where(~positive).agg(F.median("label")).first()[0]
+    prediction = F.when(positive, F.col("prediction") * F.col("fare_amount")).otherwise(
+        F.lit(other if other is not None else median))
+    return _report(train, _scores(model.transform(test), "label", median, prediction))
 
 
 def duration_model(trips: DataFrame, model_path: str) -> DataFrame:
