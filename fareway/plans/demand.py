@@ -216,3 +216,56 @@ FROM green_trips
 WHERE lpep_dropoff_datetime > lpep_pickup_datetime AND trip_distance IS NOT NULL
   AND trip_distance / ((epoch_us(lpep_dropoff_datetime) - epoch_us(lpep_pickup_datetime)) / 1e6 / 3600.0) > 80
 """
+
+
+def pair_flow_changes(trips: DataFrame) -> DataFrame:
+    """Per pickup month and zone pair: trips, the previous calendar month's trips, the change
+    and whether the pair is ``new``, ``continuing`` or ``vanished`` this month.
+
+    Both sides of the comparison are monthly aggregates (bounded by months and
+    zone pairs), joined with a full outer join on (month, pair); a vanished pair
+    is reported only for months that have trips at all.
+    """
+    rows = trips.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull()
+                       & F.col("DOLocationID").isNotNull())
+    monthly = rows.groupBy(month_start(F.col(PICKUP)).alias("month"), "PULocationID", "DOLocationID").agg(
+        F.count(F.lit(1)).alias("trips"))
+    previous = monthly.select(F.add_months("month", 1).alias("month"), "PULocationID", "DOLocationID",
+                              F.col("trips").alias("previous_trips"))
+    months = monthly.select("month").distinct()  # one row per calendar month
+    both = (monthly.join(previous, ["month", "PULocationID", "DOLocationID"], "full_outer")
+                   .join(F.broadcast(months), "month", "left_semi"))
+    status = (F.when(F.col("previous_trips").isNull(), F.lit("new"))
+               .when(F.col("trips").isNull(), F.lit("vanished"))
+               .otherwise(F.lit("continuing")))
+    return both.select(
+        "month", "PULocationID", "DOLocationID",
+        F.coalesce("trips", F.lit(0)).alias("trips"),
+        F.coalesce("previous_trips", F.lit(0)).alias("previous_trips"),
+        (F.coalesce("trips", F.lit(0)) - F.coalesce("previous_trips", F.lit(0))).alias("change"),
+        status.alias("status"))
+
+
+def zone_pair_flow_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Month-over-month change in green trips per pickup and dropoff zone id pair."""
+    return pair_flow_changes(green_trips(spark, folder))
+
+
+ZONE_PAIR_FLOW_CHANGES_SQL = """
+WITH m AS (SELECT CAST(date_trunc('month', lpep_pickup_datetime) AS DATE) AS month, PULocationID,
+                  DOLocationID, COUNT(*) AS trips
+           FROM green_trips WHERE lpep_pickup_datetime IS NOT NULL AND PULocationID IS NOT NULL
+             AND DOLocationID IS NOT NULL GROUP BY 1, 2, 3),
+p AS (SELECT CAST(month + INTERVAL 1 MONTH AS DATE) AS month, PULocationID, DOLocationID,
+             trips AS previous_trips FROM m),
+j AS (SELECT COALESCE(m.month, p.month) AS month, COALESCE(m.PULocationID, p.PULocationID) AS PULocationID,
+             COALESCE(m.DOLocationID, p.DOLocationID) AS DOLocationID, m.trips, p.previous_trips
+      FROM m FULL OUTER JOIN p ON m.month = p.month AND m.PULocationID = p.PULocationID
+                              AND m.DOLocationID = p.DOLocationID)
+SELECT month, PULocationID, DOLocationID, COALESCE(trips, 0) AS trips,
+       COALESCE(previous_trips, 0) AS previous_trips,
+       COALESCE(trips, 0) - COALESCE(previous_trips, 0) AS change,
+       CASE WHEN previous_trips IS NULL THEN 'new' WHEN trips IS NULL THEN 'vanished'
+            ELSE 'continuing' END AS status
+FROM j WHERE month IN (SELECT month FROM m)
+"""
