@@ -24,7 +24,7 @@ from pyspark.sql import types as T
 from fareway.functions import file_month, outside_file_month, parse_timestamp, row_fingerprint
 from fareway.functions.typing import is_null_token
 from fareway.operators.joins import broadcast_if_small
-from fareway.plans.loads import file_ordinal, file_verdicts
+from fareway.plans.loads import file_verdicts
 from fareway.schemas import GREEN, YELLOW, DatasetSpec
 from fareway.sources.tables import green_trips, taxi_zones, yellow_trips
 
@@ -81,13 +81,28 @@ def file_names(df: DataFrame) -> list[str]:
     return sorted(r[0] for r in df.select("source_file").distinct().collect() if r[0] is not None)
 
 
+def with_file_ordinal(df: DataFrame, names: list[str]) -> DataFrame:
+    """Add ``ordinal``, the 1-based merge position of each row's ``source_file``.
+
+    The name-to-ordinal table has one row per monthly file, so it is
+    broadcast: a hash lookup per row, whatever the number of files.
+    """
+    ordinals = df.sparkSession.createDataFrame(
+        [(n, i) for i, n in enumerate(names, 1)], "source_file string, ordinal int")
+    return df.join(F.broadcast(ordinals), "source_file")
+
+
+def name_of(ordinal: Column, names: list[str]) -> Column:
+    """The file name at a 1-based ordinal (an index into a literal array)."""
+    return F.element_at(F.array(*[F.lit(n) for n in names]), ordinal)
+
+
 def first_files(with_ids: DataFrame) -> DataFrame:
     """One row per id: the smallest ``source_file`` holding it (files merge in name order)."""
     names = file_names(with_ids)
-    ordinal = file_ordinal(F.col("source_file"), names)
-    firsts = with_ids.groupBy("unique_row_id").agg(F.min(ordinal).alias("__first"))
-    return firsts.select("unique_row_id",
-                         F.element_at(F.array(*[F.lit(n) for n in names]), F.col("__first")).alias("first_file"))
+    firsts = with_file_ordinal(with_ids, names).groupBy("unique_row_id").agg(
+        F.min("ordinal").alias("__first"))
+    return firsts.select("unique_row_id", name_of(F.col("__first"), names).alias("first_file"))
 
 
 def collisions(trips: DataFrame) -> DataFrame:
@@ -170,13 +185,13 @@ WHERE d.source_file <> d.first_file
 def merge_outcomes(trips: DataFrame) -> DataFrame:
     g = with_fingerprint(trips)
     names = file_names(g)
-    pairs = g.groupBy("unique_row_id", file_ordinal(F.col("source_file"), names).alias("ordinal")).agg(
+    pairs = with_file_ordinal(g, names).groupBy("unique_row_id", "ordinal").agg(
         F.count(F.lit(1)).alias("n"))
     # An id appears in at most one pair per file, so each window group is
     # bounded by the number of files, whatever the id's row count.
     by_id = Window.partitionBy("unique_row_id")
     pairs = pairs.withColumn("first", F.col("ordinal") == F.min("ordinal").over(by_id)).withColumn(
-        "source_file", F.element_at(F.array(*[F.lit(n) for n in names]), F.col("ordinal")))
+        "source_file", name_of(F.col("ordinal"), names))
     out = pairs.groupBy("source_file").agg(
         F.sum("n").alias("rows"),
         F.sum(F.when(F.col("first"), F.col("n")).otherwise(0)).alias("kept_rows"),
