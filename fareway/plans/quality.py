@@ -518,8 +518,10 @@ def typing_disagreements(raw: DataFrame, spec: DatasetSpec = YELLOW) -> DataFram
             F.count(F.when(F.coalesce(differ, F.lit(False)), 1)).alias(f"both_differ__{c.name}"),
         ]
     wide = raw.groupBy("source_file").agg(F.count(F.lit(1)).alias("rows"), *aggs)
-    return _unpivot_counts(wide, ["source_file", "rows"], [c.name for c in columns],
+    long = _unpivot_counts(wide, ["source_file", "rows"], [c.name for c in columns],
                            ["refresh_nulls", "strict_rejects", "both_differ"])
+    return long.select("source_file", "column_name", "rows", "refresh_nulls", "strict_rejects",
+                       "both_differ")
 
 
 def typing_disagreements_by_file(spark: SparkSession, folder: str) -> DataFrame:
