@@ -47,9 +47,9 @@ def unify(yellow_raw: DataFrame, green: DataFrame) -> DataFrame:
 
 
 def write_unified(spark: SparkSession, folder: str, target: str) -> DataFrame:
-    """Write the unified trip table to ``target`` (replacing it) and return it."""
-    replace_table(unify(yellow_trips(spark, folder), green_trips(spark, folder)), target)
-    return spark.read.parquet(target).select(*UNIFIED_COLUMNS)
+    """Write the unified trip table to ``target`` (a new version of it) and return it."""
+    version = replace_table(unify(yellow_trips(spark, folder), green_trips(spark, folder)), target)
+    return spark.read.parquet(version).select(*UNIFIED_COLUMNS)
 
 
 def _monthly(df: DataFrame, dataset: str, pickup: str) -> DataFrame:

@@ -23,6 +23,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.functions import file_month, hour_start
+from fareway.sinks.tables import new_version
 from fareway.sources.tables import green_trips
 
 PICKUP = "lpep_pickup_datetime"
@@ -66,7 +67,7 @@ def _scores(scored: DataFrame, label: str, median: float, prediction: Column) ->
 def _fit_and_score(train: DataFrame, test: DataFrame, features: list[str], label: str,
                    model_path: str) -> DataFrame:
     model = _gbt(features, label).fit(train)
-    model.write().overwrite().save(model_path)
+    model.write().save(new_version(model_path))
     median = train.agg(F.median(label)).first()[0]
     return _scores(model.transform(test), label, median, F.col("prediction"))
 
@@ -104,7 +105,7 @@ def tip_model(trips: DataFrame, model_path: str) -> DataFrame:
     # The ratio is mostly noise around its median: shallow trees, small steps
     # and large leaves keep the model from chasing it.
     model = _gbt(features, "ratio", depth=3, step=0.05, iterations=40, min_leaf=200).fit(ratio_rows)
-    model.write().overwrite().save(model_path)
+    model.write().save(new_version(model_path))
     median = train.agg(F.median("label")).first()[0]
     other = train.where(~positive).agg(F.median("label")).first()[0]
     prediction = F.when(positive, F.col("prediction") * F.col("fare_amount")).otherwise(

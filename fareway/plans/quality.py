@@ -26,6 +26,7 @@ from fareway.functions.typing import is_null_token
 from fareway.operators.joins import broadcast_if_small
 from fareway.plans.loads import file_verdicts
 from fareway.schemas import GREEN, YELLOW, DatasetSpec
+from fareway.sinks.tables import read_current, replace_table
 from fareway.sources.tables import green_trips, taxi_zones, yellow_trips
 
 PICKUP = "lpep_pickup_datetime"
@@ -454,17 +455,20 @@ def tag_reasons(trips: DataFrame) -> DataFrame:
 def split_quarantine(spark: SparkSession, trips: DataFrame, target: str) -> DataFrame:
     """Write clean rows and quarantined rows (with reasons) in one pass; return the quarantine.
 
-    The table at ``target`` is partitioned by ``status``: ``status=clean`` is
-    the clean table (its rows unchanged, ``reasons`` empty) and
-    ``status=quarantine`` the quarantine. One scan of the trips feeds both.
+    Each run writes a new version of the table at ``target``, partitioned by
+    ``status``: ``status=clean`` is the clean table (its rows unchanged,
+    ``reasons`` empty) and ``status=quarantine`` the quarantine. One scan of
+    the trips feeds both.
     """
-    tag_reasons(trips).write.mode("overwrite").partitionBy("status").parquet(target)
-    quarantined = spark.read.parquet(target).where(F.col("status") == "quarantine")
+    version = replace_table(tag_reasons(trips), target, partition_by=["status"])
+    quarantined = spark.read.parquet(version).where(F.col("status") == "quarantine")
     return quarantined.select(*QUARANTINE_COLUMNS, "reasons")
 
 
 def clean_rows(spark: SparkSession, target: str) -> DataFrame:
-    return spark.read.parquet(target).where(F.col("status") == "clean").drop("status", "reasons")
+    """The clean side of the newest quarantine split at ``target``."""
+    return (read_current(spark, target).where(F.col("status") == "clean")
+            .drop("status", "reasons"))
 
 
 QUARANTINE_SQL = """

@@ -2,13 +2,16 @@
 
 A table is a folder of Parquet files. Writes are Spark jobs whose output
 becomes visible at job commit, so a failed or retried job leaves either the
-old contents or the new ones.
+old contents or the new ones. No write deletes anything: a *replaced* table
+gets a new, uniquely named version folder (``v{millis}-{id}``) inside the
+table folder, and readers take the newest committed version. Old versions
+stay until an operator removes them.
 
-* :func:`replace_table` -- drop and recreate with the frame's rows and schema.
-* :func:`replace_empty` -- drop and recreate empty with the frame's schema.
+* :func:`replace_table` -- a new version with the frame's rows and schema.
+* :func:`replace_empty` -- a new, empty version with the frame's schema.
 * :func:`append_rows` -- add rows by column name, no deduplication.
 * :func:`ensure_table` -- create an empty table with a schema if missing.
-* :func:`reload_staging` -- empty a staging table and fill it with one batch.
+* :func:`reload_staging` -- a fresh staging version holding one batch.
 * :func:`merge_insert_only` -- ``MERGE ... WHEN NOT MATCHED THEN INSERT`` as an
   anti-join against the target's distinct keys, then an append. A replay of
   the same source inserts nothing.
@@ -16,41 +19,92 @@ old contents or the new ones.
 
 from __future__ import annotations
 
+import time
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from fareway.operators.joins import anti_join_new
-from fareway.session import table_exists
+from fareway.session import _hadoop_fs, table_exists
+
+
+def new_version(path: str) -> str:
+    """A fresh, uniquely named version folder inside the table folder ``path``."""
+    return f"{path.rstrip('/')}/v{int(time.time() * 1000):013d}-{uuid.uuid4().hex[:8]}"
+
+
+def committed_children(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of the sub-folders of ``path`` starting with ``prefix`` whose write committed."""
+    fs, root = _hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return []
+    names = []
+    for status in fs.listStatus(root):
+        name = status.getPath().getName()
+        if status.isDirectory() and name.startswith(prefix) and fs.exists(
+                status.getPath().suffix("/_SUCCESS")):
+            names.append(name)
+    return sorted(names)
+
+
+def committed_or_listed(spark: SparkSession, path: str, prefix: str) -> list[str]:
+    """Names of all sub-folders of ``path`` starting with ``prefix``."""
+    fs, root = _hadoop_fs(spark, path)
+    if not fs.exists(root):
+        return []
+    return sorted(s.getPath().getName() for s in fs.listStatus(root)
+                  if s.isDirectory() and s.getPath().getName().startswith(prefix))
+
+
+def current_version(spark: SparkSession, path: str) -> str | None:
+    """The newest committed version folder of a replaced table, or None."""
+    versions = committed_children(spark, path, "v")
+    return f"{path.rstrip('/')}/{versions[-1]}" if versions else None
+
+
+def read_current(spark: SparkSession, path: str, schema: T.StructType | str | None = None) -> DataFrame:
+    """The newest committed version of a replaced table."""
+    version = current_version(spark, path)
+    if version is None:
+        raise FileNotFoundError(f"no committed version of table {path}")
+    reader = spark.read.schema(schema) if schema is not None else spark.read
+    return reader.parquet(version)
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  max_records_per_file: int | None = None) -> None:
-    """Replace the table at ``path`` with ``df``'s rows and schema.
+                  max_records_per_file: int | None = None) -> str:
+    """Replace the table at ``path`` with ``df``'s rows and schema; return the new version.
 
     ``max_records_per_file`` bounds the rows of each output file (the unit a
     reader or a retried task handles).
     """
-    writer = df.write.mode("overwrite")
+    version = new_version(path)
+    writer = df.write.mode("errorifexists")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
         writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+    writer.parquet(version)
+    return version
 
 
-def replace_empty(df: DataFrame, path: str) -> None:
-    """Drop the table and recreate it, empty, with ``df``'s schema."""
-    df.limit(0).write.mode("overwrite").parquet(path)
+def replace_empty(df: DataFrame, path: str) -> str:
+    """Recreate the table, empty, with ``df``'s schema; return the new version."""
+    return replace_table(df.limit(0), path)
 
 
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None) -> bool:
-    """Create an empty table with ``schema`` unless one exists; True if created."""
+    """Create an empty table with ``schema`` unless one exists; True if created.
+
+    The empty write appends, so an existing folder is never cleared.
+    """
     if table_exists(spark, path):
         return False
     empty = spark.createDataFrame([], schema)
-    writer = empty.write.mode("overwrite")
+    writer = empty.write.mode("append")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
     writer.parquet(path)
@@ -72,9 +126,9 @@ def append_rows(df: DataFrame, path: str, schema: T.StructType,
     writer.parquet(path)
 
 
-def reload_staging(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Empty the staging table and fill it with one batch (``TRUNCATE`` + load)."""
-    replace_table(df, path, partition_by)
+def reload_staging(df: DataFrame, path: str, partition_by: list[str] | None = None) -> str:
+    """A fresh staging version holding one batch (``TRUNCATE`` + load); return its folder."""
+    return replace_table(df, path, partition_by)
 
 
 def merge_insert_only(spark: SparkSession, source: DataFrame, path: str, key: str,

@@ -133,7 +133,8 @@ def test_refresh_types_by_name_and_numbers_rows(spark, scratch):
     assert [r["passenger_count"] for r in out] == [1, None, 1, None, 1]
     assert [r["store_and_fwd_flag"] for r in out] == [None, None, "N ", None, None]
     from fareway.operators.rowindex import chunk_counts
-    counts = sorted(tuple(r) for r in chunk_counts(spark.read.parquet(f"{scratch}/refresh"), 2).collect())
+    from fareway.sinks.tables import read_current
+    counts = sorted(tuple(r) for r in chunk_counts(read_current(spark, f"{scratch}/refresh"), 2).collect())
     assert counts == [(0, 2), (1, 2), (2, 1)]
 
 
@@ -198,3 +199,13 @@ def test_sink_merge_insert_only(spark, scratch):
     merge_insert_only(spark, batch, target, "id", schema)
     got = sorted(tuple(r) for r in read_table(spark, target, schema).collect())
     assert got == [("a", 1), ("a", 2), ("b", 3), ("c", 4)]
+
+
+def test_replacing_a_table_keeps_earlier_versions(spark, scratch):
+    from fareway.sinks.tables import committed_children, read_current, replace_table
+
+    target = f"{scratch}/t"
+    replace_table(spark.createDataFrame([(1,)], "x int"), target)
+    replace_table(spark.createDataFrame([(2,), (3,)], "x int"), target)
+    assert sorted(r[0] for r in read_current(spark, target).collect()) == [2, 3]
+    assert len(committed_children(spark, target, "v")) == 2

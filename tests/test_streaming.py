@@ -113,6 +113,7 @@ def test_row_quarantine_splits_every_row(spark, scratch):
     bad = streams.stream_row_quarantine(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck")
     got = sorted(tuple(r["bad_columns"]) for r in bad.collect())
     assert got == [("fare_amount",), ("passenger_count",), ("tpep_pickup_datetime",)]
-    clean = spark.read.parquet(f"{scratch}/clean")
+    from fareway.streaming.arrivals import read_batches
+    clean = read_batches(spark, f"{scratch}/clean", "source_file string, passenger_count int")
     assert clean.count() == 1
     assert dict(clean.dtypes)["passenger_count"] == "int"
