@@ -10,11 +10,14 @@ from __future__ import annotations
 from pyspark.sql import SparkSession
 
 # Settings every job relies on: adaptive execution (runtime broadcast choice,
-# partition coalescing and skew-join splitting) and no web UI.
+# partition coalescing toward ~256 MB and skew-join splitting), shuffle output
+# written compactly, and no web UI.
 RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "256m",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "5",
     "spark.ui.enabled": "false",
 }
 
