@@ -7,7 +7,8 @@
   hour over the preceding weeks (a seasonal average of the demand series).
 * :func:`profile_clusters` -- k-means over each zone's 24-hour pickup shape.
 * :func:`fare_anomalies` -- a robust z-score of every fare against trips of
-  similar distance and duration (median and median absolute deviation).
+  similar distance and duration (median and median absolute deviation), with
+  thin cells falling back to their distance band.
 
 Features are built with built-in column expressions; Spark ML assembles and
 trains in parallel over partitions, and scoring is a distributed transform.
@@ -192,15 +193,27 @@ def zone_hourly_profile_clusters(spark: SparkSession, folder: str) -> DataFrame:
     return profile_clusters(green_trips(spark, folder))
 
 
+def _robust_stats(rows: DataFrame, keys: list[str], prefix: str) -> DataFrame:
+    """Per group of ``keys``: trips, median fare and median absolute deviation (sketches)."""
+    med = rows.groupBy(*keys).agg(F.count(F.lit(1)).alias(f"{prefix}_n"),
+                                  F.percentile_approx("fare_amount", 0.5, 10_000).alias(f"{prefix}_med"))
+    dev = (rows.join(F.broadcast(med), keys)
+               .groupBy(*keys).agg(F.percentile_approx(
+                   F.abs(F.col("fare_amount") - F.col(f"{prefix}_med")), 0.5, 10_000).alias(f"{prefix}_mad")))
+    return med.join(dev, keys)
+
+
 def fare_anomalies(trips: DataFrame, mile_step: float = 0.5, max_miles: float = 30.0,
-                   minute_step: float = 5.0, max_minutes: float = 120.0) -> DataFrame:
+                   minute_step: float = 5.0, max_minutes: float = 120.0, min_trips: int = 30) -> DataFrame:
     """Score each trip's fare against trips of similar distance and duration.
 
-    Trips fall into (distance, duration) cells; each cell's median fare and
-    median absolute deviation are computed with percentile sketches (the cell
-    table is bounded by the bucket grid, so it is broadcast), and the score is
-    ``|fare - median| / (1.4826 * MAD + 1)``. Trips missing a distance, time
-    or fare get no score.
+    Trips fall into (distance, duration) cells. A cell's median fare and
+    median absolute deviation (percentile sketches) give the expected fare
+    and its spread; a cell with fewer than ``min_trips`` trips falls back to
+    its distance band, and a thin band to the whole table. The score is
+    ``|fare - median| / (1.4826 * MAD + 1)``; above 5 the trip is flagged.
+    The cell and band tables are bounded by the bucket grid, so they are
+    broadcast. Trips missing a distance, time or fare get no score.
     """
     minutes = _minutes(F.col(PICKUP), F.col(DROPOFF))
     dist_b = F.least(F.floor(F.greatest(F.col("trip_distance"), F.lit(0.0)) / mile_step),
@@ -212,16 +225,24 @@ def fare_anomalies(trips: DataFrame, mile_step: float = 0.5, max_miles: float =
                         dist_b.alias("dist_b"), dur_b.alias("dur_b"))
     valid = base.where(F.col("fare_amount").isNotNull() & F.col("dist_b").isNotNull()
                        & F.col("dur_b").isNotNull())
-    medians = valid.groupBy("dist_b", "dur_b").agg(
-        F.percentile_approx("fare_amount", 0.5, 10_000).alias("expected_fare"))
-    with_med = valid.join(F.broadcast(medians), ["dist_b", "dur_b"])
-    mads = with_med.groupBy("dist_b", "dur_b").agg(
-        F.percentile_approx(F.abs(F.col("fare_amount") - F.col("expected_fare")), 0.5, 10_000).alias("mad"))
-    cells = medians.join(mads, ["dist_b", "dur_b"])
-    scored = base.join(F.broadcast(cells), ["dist_b", "dur_b"], "left")
-    score = F.abs(F.col("fare_amount") - F.col("expected_fare")) / (F.lit(1.4826) * F.col("mad") + F.lit(1.0))
+    cells = _robust_stats(valid, ["dist_b", "dur_b"], "c")
+    bands = _robust_stats(valid, ["dist_b"], "b")
+    overall = valid.agg(F.percentile_approx("fare_amount", 0.5, 10_000)).first()[0]
+    overall_mad = (valid.agg(F.percentile_approx(F.abs(F.col("fare_amount") - F.lit(overall)), 0.5, 10_000))
+                        .first()[0] if overall is not None else None)
+    scored = (base.join(F.broadcast(cells), ["dist_b", "dur_b"], "left")
+                  .join(F.broadcast(bands), ["dist_b"], "left"))
+    use_cell = F.col("c_n") >= min_trips
+    use_band = F.col("b_n") >= min_trips
+    expected = (F.when(use_cell, F.col("c_med")).when(use_band, F.col("b_med"))
+                 .otherwise(F.lit(overall).cast("double")))
+    spread = (F.when(use_cell, F.col("c_mad")).when(use_band, F.col("b_mad"))
+               .otherwise(F.lit(overall_mad).cast("double")))
+    has_score = F.col("fare_amount").isNotNull() & F.col("dist_b").isNotNull() & F.col("dur_b").isNotNull()
+    score = F.when(has_score, F.abs(F.col("fare_amount") - expected) / (F.lit(1.4826) * spread + F.lit(1.0)))
     return scored.select("source_file", "VendorID", PICKUP, "PULocationID", "DOLocationID",
-                         "trip_distance", "duration_minutes", "fare_amount", "expected_fare",
+                         "trip_distance", "duration_minutes", "fare_amount",
+                         F.when(has_score, expected).alias("expected_fare"),
                          score.alias("anomaly_score"), (score > 5).alias("flagged"))
 
 
