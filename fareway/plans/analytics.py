@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fareway.functions import exact_sum, hour_start, month_start, safe_ratio, to_day
+from fareway.functions import exact_sum, month_start, safe_ratio, to_day
 from fareway.operators.filters import filter_date_range, filter_day, filter_timestamp_range
 from fareway.operators.joins import broadcast_if_small, join_dimension
 from fareway.operators.ranking import top_k, winner_per_group

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from fareway.plans import loads
 from fareway.plans.loads import LoadTables
 from fareway.schemas import GREEN, YELLOW
-from tests.helpers import GREEN_HEADER, YELLOW_HEADER, green_row, write_csv, yellow_row
+from tests.helpers import YELLOW_HEADER, green_row, write_csv, yellow_row
 
 
 def month_file(folder, month, rows, spec=YELLOW, header=None):

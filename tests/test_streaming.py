@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fareway.plans import demand
-from fareway.schemas import GREEN, YELLOW
+from fareway.schemas import GREEN
 from fareway.streaming import jobs as streams
 from tests.conftest import rows_of
 from tests.helpers import GREEN_HEADER, YELLOW_HEADER, green_row, write_csv, yellow_row
