@@ -209,3 +209,9 @@ def test_replacing_a_table_keeps_earlier_versions(spark, scratch):
     replace_table(spark.createDataFrame([(2,), (3,)], "x int"), target)
     assert sorted(r[0] for r in read_current(spark, target).collect()) == [2, 3]
     assert len(committed_children(spark, target, "v")) == 2
+
+
+def test_month_range_crosses_years():
+    assert loads.month_range("2020-11", "2021-02") == [(2020, 11), (2020, 12), (2021, 1), (2021, 2)]
+    assert loads.month_range("2021-03", "2021-03") == [(2021, 3)]
+    assert loads.month_range("2021-04", "2021-03") == []

@@ -117,3 +117,14 @@ def test_row_quarantine_splits_every_row(spark, scratch):
     clean = read_batches(spark, f"{scratch}/clean", "source_file string, passenger_count int")
     assert clean.count() == 1
     assert dict(clean.dtypes)["passenger_count"] == "int"
+
+
+def test_arrivals_group_into_ascending_runs_per_dataset():
+    from pyspark.sql import Row
+
+    names = ["yellow_tripdata_2021-01.csv", "yellow_tripdata_2021-02.csv", "yellow_tripdata_2020-12.csv",
+             "yellow_tripdata_2021-03.csv", "green_tripdata_2025-01.csv", "yellow_tripdata_2021-04.csv"]
+    runs = streams.arrival_runs([Row(file_name=n, path=f"/x/{n}.gz") for n in names])
+    got = [(spec.name, [f["file_name"][-11:-4] for f in files]) for spec, files in runs]
+    assert got == [("yellow", ["2021-01", "2021-02"]), ("yellow", ["2020-12", "2021-03"]),
+                   ("green", ["2025-01"]), ("yellow", ["2021-04"])]
