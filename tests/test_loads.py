@@ -215,3 +215,33 @@ def test_month_range_crosses_years():
     assert loads.month_range("2020-11", "2021-02") == [(2020, 11), (2020, 12), (2021, 1), (2021, 2)]
     assert loads.month_range("2021-03", "2021-03") == [(2021, 3)]
     assert loads.month_range("2021-04", "2021-03") == []
+
+
+def test_csv_load_ids_equal_table_fingerprints(spark, small, scratch):
+    from fareway.plans.quality import fingerprints
+    from fareway.schemas import GREEN
+
+    green = spark.read.parquet(f"{small}/green_trips.parquet").where(
+        F.col("source_file") == "green_tripdata_2025-11.csv")
+    ints = {"VendorID", "RatecodeID", "PULocationID", "DOLocationID", "passenger_count", "payment_type", "trip_type"}
+    rows = []
+    for r in green.select(*GREEN.names).collect():
+        out = []
+        for c in GREEN.names:
+            v = r[c]
+            if v is None:
+                out.append(None)
+            elif c in ints:
+                out.append(str(int(v)))
+            elif hasattr(v, "strftime"):
+                out.append(v.strftime("%Y-%m-%d %H:%M:%S"))
+            elif isinstance(v, str):
+                out.append(v)
+            else:
+                out.append(repr(float(v)))
+        rows.append(out)
+    path = write_csv(f"{scratch}/green_tripdata_2025-11.csv.gz", GREEN.names, rows)
+    history = loads.load_month(spark, GREEN, path, LoadTables(f"{scratch}/h", f"{scratch}/s"))
+    loaded = sorted(r[0] for r in history.select("unique_row_id").collect())
+    expected = sorted(r[0] for r in fingerprints(green).select("unique_row_id").collect())
+    assert loaded == expected
