@@ -531,3 +531,61 @@ def typing_disagreements(raw: DataFrame, spec: DatasetSpec = YELLOW) -> DataFram
 def typing_disagreements_by_file(spark: SparkSession, folder: str) -> DataFrame:
     """Per yellow file and column, how the refresh and incremental readers disagree."""
     return typing_disagreements(yellow_trips(spark, folder))
+
+
+# --- merging in arrival order -------------------------------------------------------------
+
+def _yellow_ids(yellow_raw: DataFrame) -> DataFrame:
+    """Yellow rows with the id the strict incremental load gives them, and file validity."""
+    from fareway.plans.loads import staged_rows
+
+    staged = staged_rows(yellow_raw, YELLOW, with_validity=True)
+    return staged.select(F.col("filename").alias("source_file"), "unique_row_id", "_valid")
+
+
+def arrival_outcomes(yellow_raw: DataFrame, green: DataFrame, landed: DataFrame) -> DataFrame:
+    """Per landed file name: what loading every file in arrival order adds to its history.
+
+    Files apply in order of first arrival within their dataset (a redelivery
+    adds nothing). A file with an invalid field is rejected whole; a row is
+    added when its id is in no earlier-arrived accepted file of its dataset;
+    all rows of the first such file holding an id are added. Per file:
+    ``rows`` (data rows), ``rows_added``, ``status``, ``first_arrived_at`` and
+    ``arrivals``. The landed-file list and arrival order are one row per file.
+    """
+    first = landed.groupBy("file_name", "dataset").agg(
+        F.min("arrived_at").alias("first_arrived_at"), F.count(F.lit(1)).alias("arrivals"))
+    order = Window.partitionBy("dataset").orderBy("first_arrived_at", "file_name")
+    files = first.withColumn("ordinal", F.row_number().over(order))
+    rows = (_yellow_ids(yellow_raw).withColumn("dataset", F.lit("yellow"))
+            .unionByName(with_fingerprint(green).select(
+                "source_file", "unique_row_id", F.lit(True).alias("_valid"),
+                F.lit("green").alias("dataset"))))
+    per_file = rows.groupBy("dataset", "source_file").agg(
+        F.count(F.lit(1)).alias("rows"), F.count(F.when(~F.col("_valid"), 1)).alias("bad"))
+    sizes = broadcast_if_small(files.select(
+        "dataset", F.col("file_name").alias("source_file"), "ordinal"))
+    ranked = rows.join(sizes, ["dataset", "source_file"])
+    accepted = (per_file.where(F.col("bad") == 0).select("dataset", "source_file"))
+    kept_rows = ranked.join(broadcast_if_small(accepted), ["dataset", "source_file"], "left_semi")
+    firsts = kept_rows.groupBy("dataset", "unique_row_id").agg(F.min("ordinal").alias("first"))
+    added = (kept_rows.join(firsts, ["dataset", "unique_row_id"])
+                      .where(F.col("ordinal") == F.col("first"))
+                      .groupBy("dataset", "source_file").agg(F.count(F.lit(1)).alias("rows_added")))
+    out = (files.join(per_file.withColumnRenamed("source_file", "file_name"), ["dataset", "file_name"], "left")
+                .join(added.withColumnRenamed("source_file", "file_name"), ["dataset", "file_name"], "left"))
+    rejected = F.coalesce(F.col("bad"), F.lit(0)) > 0
+    return out.select(
+        "file_name", "dataset", "first_arrived_at", "arrivals",
+        F.coalesce(F.col("rows"), F.lit(0)).cast("bigint").alias("rows"),
+        F.when(rejected, F.lit(0)).otherwise(F.coalesce(F.col("rows_added"), F.lit(0)))
+         .cast("bigint").alias("rows_added"),
+        F.when(rejected, F.lit("rejected")).otherwise(F.lit("loaded")).alias("status"))
+
+
+def arrival_merge_outcome(spark: SparkSession, folder: str) -> DataFrame:
+    """Per landed file: rows an insert-only merge in arrival order adds, from the tables alone."""
+    from fareway.sources.tables import landed_files
+
+    return arrival_outcomes(yellow_trips(spark, folder), green_trips(spark, folder),
+                            landed_files(spark, folder))

@@ -7,7 +7,7 @@ import os
 from pyspark.sql import functions as F
 
 from fareway.plans import demand
-from fareway.schemas import GREEN
+from fareway.schemas import GREEN, YELLOW
 from fareway.streaming import jobs as streams
 from tests.conftest import rows_of
 from tests.helpers import GREEN_HEADER, YELLOW_HEADER, green_row, write_csv, yellow_row
@@ -128,3 +128,32 @@ def test_arrivals_group_into_ascending_runs_per_dataset():
     got = [(spec.name, [f["file_name"][-11:-4] for f in files]) for spec, files in runs]
     assert got == [("yellow", ["2021-01", "2021-02"]), ("yellow", ["2020-12", "2021-03"]),
                    ("green", ["2025-01"]), ("yellow", ["2021-04"])]
+
+
+def test_arrival_outcomes_predict_the_stream(spark, scratch):
+    from pyspark.sql import types as T
+
+    from fareway.plans.quality import arrival_outcomes
+
+    files = arrivals(f"{scratch}/src")
+    yellow = [[name, *row] for name, header, rows, _ in files if name.startswith("yellow") for row in rows]
+    yellow_raw = spark.createDataFrame(
+        yellow, T.StructType([T.StructField("source_file", T.StringType()), *YELLOW.raw_schema().fields]))
+    green_text = [[name, *row] for name, header, rows, _ in files if name.startswith("green") for row in rows]
+    green_raw = spark.createDataFrame(
+        green_text, T.StructType([T.StructField("source_file", T.StringType()), *GREEN.raw_schema().fields]))
+    green = green_raw.select("source_file", *[F.col(c.name).try_cast(c.refresh).alias(c.name) for c in GREEN.columns])
+    import datetime as dt
+    landed = spark.createDataFrame(
+        [(name, name.split("_")[0], dt.datetime.fromtimestamp(stamp, dt.timezone.utc).replace(tzinfo=None))
+         for name, _, _, stamp in files] + [(files[0][0], "yellow", dt.datetime(2030, 1, 1))],
+        "file_name string, dataset string, arrived_at timestamp_ntz")
+    got = {r["file_name"]: (r["rows_added"], r["status"], r["arrivals"])
+           for r in arrival_outcomes(yellow_raw, green, landed).collect()}
+    assert got == {
+        "yellow_tripdata_2021-01.csv": (2, "loaded", 2),
+        "yellow_tripdata_2020-12.csv": (1, "loaded", 1),
+        "yellow_tripdata_2021-02.csv": (0, "rejected", 1),
+        "green_tripdata_2025-11.csv": (2, "loaded", 1),
+        "yellow_tripdata_2021-10.csv": (0, "loaded", 1),
+    }
