@@ -32,3 +32,15 @@ def test_no_python_in_analytic_plans(spark, small):
                 quality.fingerprint_collisions, quality.merge_outcome_by_file):
         text = plan_text(job(spark, small))
         assert "Python" not in text and "ArrowEval" not in text
+
+
+def test_merge_minimum_is_a_hash_aggregate(spark):
+    from fareway.plans.loads import first_file_rows
+
+    staged = spark.createDataFrame([("a", "f1"), ("a", "f2"), ("b", "f2"), ("c", "f2"), ("c", "f2")],
+                                   "unique_row_id string, filename string")
+    history = spark.createDataFrame([("b",)], "unique_row_id string")
+    out = first_file_rows(staged, history, ["f1", "f2"])
+    assert sorted(tuple(r) for r in out.collect()) == [("a", "f1"), ("c", "f2"), ("c", "f2")]
+    text = plan_text(out)
+    assert "HashAggregate" in text and "SortAggregate" not in text
