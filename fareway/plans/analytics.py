@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from fareway.functions import exact_sum, month_start, safe_ratio, to_day
 from fareway.operators.filters import filter_date_range, filter_day, filter_timestamp_range
-from fareway.operators.joins import broadcast_if_small, join_dimension
+from fareway.operators.joins import broadcast_if_small, join_dimension, join_roles
 from fareway.operators.ranking import top_k, winner_per_group
 from fareway.sources.tables import green_trips, taxi_zones
 
@@ -249,8 +249,8 @@ GROUP BY 1 ORDER BY 2 DESC NULLS FIRST, 1 NULLS LAST LIMIT 1
 
 def max_tip_dropoff_by_month_and_zone(trips: DataFrame, zones: DataFrame) -> DataFrame:
     rows = trips.select(PICKUP, "PULocationID", "DOLocationID", "tip_amount")
-    rows = join_dimension(rows, zones, "PULocationID", "LocationID", "pu_", ["Zone"])
-    rows = join_dimension(rows, zones, "DOLocationID", "LocationID", "do_", ["Zone"])
+    # The zone lookup plays two roles: pickup zone and dropoff zone.
+    rows = join_roles(rows, zones, {"pu_": "PULocationID", "do_": "DOLocationID"}, "LocationID", ["Zone"])
     per = rows.groupBy(month_start(F.col(PICKUP)).alias("month"),
                        F.col("pu_Zone").alias("pickup_zone"),
                        F.col("do_Zone").alias("drop_zone")).agg(F.max("tip_amount").alias("total_tip"))

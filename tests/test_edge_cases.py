@@ -90,3 +90,13 @@ def test_daylight_saving_gap_keeps_wall_clock(spark):
         spark.conf.set("spark.sql.session.timeZone", previous)
     assert out["p"] == "2021-03-14 02:30:00"
     assert out["id"] == hashlib.md5(b"12021-03-14 02:30:00").hexdigest()
+
+
+def test_threshold_and_equality_filters(spark):
+    from fareway.operators.filters import filter_equals, filter_threshold
+
+    df = spark.createDataFrame([(1.0, "East Harlem North"), (100.0, "east harlem north"), (-1.0, "East Harlem North "),
+                                (None, None)], "d double, z string")
+    assert sorted(r["d"] for r in filter_threshold(df, "d", 1, inclusive=True).collect()) == [-1.0, 1.0]
+    assert sorted(r["d"] for r in filter_threshold(df, "d", 100, inclusive=False).collect()) == [-1.0, 1.0]
+    assert [r["d"] for r in filter_equals(df, "z", "East Harlem North").collect()] == [1.0]
