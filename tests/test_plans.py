@@ -44,3 +44,33 @@ def test_merge_minimum_is_a_hash_aggregate(spark):
     assert sorted(tuple(r) for r in out.collect()) == [("a", "f1"), ("c", "f2"), ("c", "f2")]
     text = plan_text(out)
     assert "HashAggregate" in text and "SortAggregate" not in text
+
+
+def test_history_counts_read_partitions_only(spark, scratch):
+    from fareway.plans import loads
+    from fareway.schemas import YELLOW
+    from tests.helpers import write_csv, yellow_row
+
+    path = write_csv(f"{scratch}/yellow_tripdata_2021-01.csv.gz", YELLOW.names, [yellow_row()])
+    tables = loads.LoadTables(f"{scratch}/h", f"{scratch}/s")
+    loads.load_month(spark, YELLOW, path, tables)
+    from fareway.sinks.tables import read_table
+    from pyspark.sql import functions as F
+    query = (read_table(spark, tables.history, YELLOW.history_schema())
+             .where(F.col("filename").isin(["yellow_tripdata_2021-01.csv"])).groupBy("filename").count())
+    text = plan_text(query)
+    assert "PartitionFilters: [isnotnull(filename" in text
+    assert "ReadSchema: struct<>" in text
+
+
+def test_file_positions_shuffle_only_split_counts(spark, scratch):
+    from fareway.sources.csv import read_name_bound
+    from fareway.schemas import YELLOW
+    from tests.helpers import write_csv, yellow_row
+
+    path = write_csv(f"{scratch}/yellow_tripdata_2021-01.csv", YELLOW.names, [yellow_row()] * 10, compress=False)
+    text = plan_text(read_name_bound(spark, path, with_position=True))
+    assert "BroadcastHashJoin" in text
+    # The only exchange below the join feeds the per-split aggregate.
+    data_side = text.split("BroadcastExchange")[0]
+    assert "Exchange hashpartitioning" not in data_side.split("BroadcastHashJoin")[1]
