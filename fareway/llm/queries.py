@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from fareway.llm.language_id import identify_languages, train_language_model
 from fareway.llm.licenses import scan_licenses
 from fareway.llm.mixing import mix_sources
+from fareway.llm.substring_dedup import remove_repeats
 from fareway.llm.token_counts import count_tokens
 
 
@@ -52,3 +53,9 @@ def language_predictions(spark: SparkSession, folder: str) -> DataFrame:
 def token_report(spark: SparkSession, folder: str) -> DataFrame:
     """Tokens of each document under the 32k piece vocabulary in the folder that TOKENIZER_DIR names."""
     return count_tokens(documents(spark, folder), os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"))
+
+
+def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
+    """Words that each document repeats from earlier text, and a digest of what is left."""
+    return remove_repeats(documents(spark, folder)).select(
+        "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
