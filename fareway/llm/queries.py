@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from fareway.llm.language_id import identify_languages, train_language_model
 from fareway.llm.licenses import scan_licenses
+from fareway.llm.lm_scoring import score_texts
 from fareway.llm.mixing import mix_sources
 from fareway.llm.substring_dedup import remove_repeats
 from fareway.llm.token_counts import count_tokens
@@ -59,3 +60,11 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
     """Words that each document repeats from earlier text, and a digest of what is left."""
     return remove_repeats(documents(spark, folder)).select(
         "doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def text_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Log probabilities of all texts under a model of nine tenths of them."""
+    docs = documents(spark, folder)
+    scored = score_texts(docs, docs.where(fold(10) != 0))
+    return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
+                         "base_score", "score", "bits_per_byte")
