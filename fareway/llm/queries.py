@@ -7,10 +7,12 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.fingerprints import as_text, compare_with_edits
 from fareway.llm.language_id import identify_languages, train_language_model
 from fareway.llm.licenses import scan_licenses
 from fareway.llm.lm_scoring import score_texts
 from fareway.llm.mixing import mix_sources
+from fareway.llm.secrets import KINDS, STRONG, count_kind, describe_spans, find_secrets
 from fareway.llm.substring_dedup import remove_repeats
 from fareway.llm.token_counts import count_tokens
 
@@ -68,3 +70,19 @@ def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     scored = score_texts(docs, docs.where(fold(10) != 0))
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
+
+
+def secret_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Credentials in each document, and a digest of the strong ones."""
+    found = find_secrets(documents(spark, folder).select("doc_id", "text"))
+    strong = F.filter("secrets", lambda s: s["kind"] < len(STRONG))
+    counts = [count_kind("secrets", kind).alias(f"n_{kind}") for kind in KINDS]
+    return found.drop("text").select("doc_id", *counts[:len(STRONG)], F.sha2(describe_spans(strong), 256).alias("base_sha256"),
+                                     describe_spans(F.col("secrets")).alias("spans"), *counts[len(STRONG):])
+
+
+def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
+    """Fingerprints of all documents, and how well they tell an edited copy from another text."""
+    return compare_with_edits(documents(spark, folder)).select(
+        "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("fingerprint")).alias("fingerprint"),
+        as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
