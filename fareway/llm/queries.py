@@ -7,6 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fareway.llm.decontamination import mark_contaminated
 from fareway.llm.fingerprints import as_text, compare_with_edits
 from fareway.llm.language_id import identify_languages, train_language_model
 from fareway.llm.licenses import scan_licenses
@@ -86,3 +87,12 @@ def edited_fingerprints(spark: SparkSession, folder: str) -> DataFrame:
     return compare_with_edits(documents(spark, folder)).select(
         "doc_id", "n_chars", F.sha2("edited", 256).alias("edited_sha256"), as_text(F.col("fingerprint")).alias("fingerprint"),
         as_text(F.col("edited_fingerprint")).alias("edited_fingerprint"), "near_edited", "near_next")
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """Each benchmark item found in a document: where, and with how many words edited."""
+    items = spark.read.parquet(f"{folder.rstrip('/')}/benchmark.parquet")
+    marked = mark_contaminated(documents(spark, folder).select("doc_id", "text"), items)
+    return marked.select("doc_id", F.explode("leaks").alias("leak")).select(
+        "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.start").alias("first_word"), F.col("leak.words").alias("n_words"),
+        F.col("leak.edits").alias("n_edits"))
