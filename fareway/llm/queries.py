@@ -13,6 +13,7 @@ from fareway.llm.language_id import identify_languages, train_language_model
 from fareway.llm.licenses import scan_licenses
 from fareway.llm.lm_scoring import score_texts
 from fareway.llm.mixing import mix_sources
+from fareway.llm.ngram_join import similar_groups
 from fareway.llm.secrets import KINDS, STRONG, count_kind, describe_spans, find_secrets
 from fareway.llm.substring_dedup import remove_repeats
 from fareway.llm.token_counts import count_tokens
@@ -96,3 +97,8 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     return marked.select("doc_id", F.explode("leaks").alias("leak")).select(
         "doc_id", F.col("leak.item").alias("item_id"), F.col("leak.start").alias("first_word"), F.col("leak.words").alias("n_words"),
         F.col("leak.edits").alias("n_edits"))
+
+
+def near_copies(spark: SparkSession, folder: str) -> DataFrame:
+    """Groups of documents whose four-word shingles are the same to 85 percent or more."""
+    return similar_groups(documents(spark, folder), words=4, percent=85)
