@@ -166,3 +166,14 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
                 ["doc_id", "lang_pred", "score"])
 
     return rows.mapInArrow(predicted, f"doc_id {key}, lang_pred string, score double")
+
+
+def keep_identified(docs: DataFrame, model: LanguageModel, least_score: float, text: str = "text") -> DataFrame:
+    """The documents, with all their columns, whose language is told with ``least_score`` or more."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def kept(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, text):
+            yield batch.filter(pa.array(shared.value.predict(batch.column(text))[1] >= least_score))
+
+    return docs.where(F.col(text).rlike(r"\p{L}")).mapInArrow(kept, docs.schema)
