@@ -20,9 +20,9 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
 from fareway.llm.bitmaps import bitmap_of, passes
+from fareway.llm.stored import stored
 from fareway.llm.words import mix, shingle_sets, slices, words_of
 
 FREQUENT = 32  # documents from which on a prefix token is frequent
@@ -120,7 +120,7 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Every round gives each id the smallest component around it and then that
     component's own, so paths shorten quickly. It ends when nothing changes.
     """
-    both = links.select("a", "b").union(links.select("b", "a")).distinct().persist(StorageLevel.DISK_ONLY)
+    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
     found = both.select(F.col("a").alias("id")).distinct().withColumn("component", F.col("id"))
     while True:
         near = (both.join(found, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near")))
@@ -147,16 +147,17 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     spark = docs.sparkSession
     body = F.coalesce(F.col(text), F.lit(""))
     rows = docs.select(F.col(doc_id).cast("long").alias("id"), body.alias("text"))
-    sizes = _map_sets(rows.select(F.coalesce("id", F.lit(NO_ID)).alias("id"), "text"), words,
+    sizes = stored(_map_sets(rows.select(F.coalesce("id", F.lit(NO_ID)).alias("id"), "text"), words,
         "id long, n long, content long, content2 long",
         lambda ids, sets: (ids, np.array([len(s) for s in sets]),
                            np.array([mix(s).sum(dtype=np.uint64) for s in sets], dtype=np.uint64).view(np.int64),
                            np.array([np.bitwise_xor.reduce(mix(s + np.uint64(1))) for s in sets], dtype=np.uint64).view(np.int64))
-    ).persist(StorageLevel.DISK_ONLY)
+    ))
     # Equal sets are one: the document with the smallest id stands for them.
     named = sizes.where((F.col("n") > 0) & (F.col("id") != NO_ID))
     equal = named.groupBy("n", "content", "content2").agg(F.min("id").alias("first"))
-    same = named.join(equal, ["n", "content", "content2"]).where("id != first").select(F.col("first").alias("a"), F.col("id").alias("b"))
+    same = stored(named.join(equal, ["n", "content", "content2"]).where("id != first")
+                  .select(F.col("first").alias("a"), F.col("id").alias("b")))
     single = rows.where("id IS NOT NULL")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
@@ -170,7 +171,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     order = spark.sparkContext.broadcast(order)
     prefix = _map_sets(single, words, "token long, n long", lambda ids, sets: np.unique(
         _signed([order.value.of(s) for s in sets]), return_counts=True))
-    prefix = prefix.groupBy("token").agg(F.sum("n").alias("n")).where("n > 1").persist(StorageLevel.DISK_ONLY)
+    prefix = stored(prefix.groupBy("token").agg(F.sum("n").alias("n")).where("n > 1"))
     repeated = spark.sparkContext.broadcast(bitmap_of(prefix, "token"))
     frequent = spark.sparkContext.broadcast(bitmap_of(prefix.where(F.col("n") > FREQUENT), "token"))
 
@@ -182,11 +183,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
 
     sketch = ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
     entries = _map_sets(single, words, f"key long, id long, n long, {sketch}", indexed)
-    entries = entries.join(same.select(F.col("b").alias("id")).distinct(), "id", "left_anti").persist(StorageLevel.DISK_ONLY)
-    buckets = entries.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1").persist(StorageLevel.DISK_ONLY)
+    entries = stored(entries.join(same.select(F.col("b").alias("id")).distinct(), "id", "left_anti"))
+    buckets = stored(entries.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1"))
 
     few = entries.join(buckets.where(F.col("docs") <= FREQUENT).select("key"), "key", "left_semi")
-    many = entries.join(buckets.where(F.col("docs") > FREQUENT).select("key"), "key", "left_semi").persist(StorageLevel.DISK_ONLY)
+    many = stored(entries.join(buckets.where(F.col("docs") > FREQUENT).select("key"), "key", "left_semi"))
     pairs = _pairs(few.alias("x"), few.alias("y"), F.col("x.id") < F.col("y.id"), percent)
     # In a large bucket, those with most keys are the likeliest centres; a few of them get all links.
     weight = many.groupBy("id").agg(F.count("*").alias("keys"), F.min("key").alias("key"), F.max("key").alias("other"))
@@ -204,21 +205,21 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
             keep = np.flatnonzero(passes(likely.value, ids.astype(np.int64).view(np.uint64)))
             return ids[keep], pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))
 
-        return (_map_sets(single, words, "id long, tokens array<long>", chosen).join(wanted, "id", "left_semi")
-                .dropDuplicates(["id"]).persist(StorageLevel.DISK_ONLY))
+        return (stored(_map_sets(single, words, "id long, tokens array<long>", chosen).join(wanted, "id", "left_semi")
+                .dropDuplicates(["id"])))
 
-    first = pairs.union(to_hubs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct().persist(StorageLevel.DISK_ONLY)
-    links = _links(first, sets_of(first), percent).persist(StorageLevel.DISK_ONLY)
+    first = stored(pairs.union(to_hubs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
+    links = stored(_links(first, sets_of(first), percent))
     ids = many.select("id").distinct()
     if many.head(1):
         grouped = many.join(components(ids, links), "id")
         mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
         rest = grouped.join(mixed.select("key"), "key", "left_semi")
         keys = rest.groupBy("id").agg(F.collect_list("key").alias("keys"))
-        rest = rest.join(keys, "id").persist(StorageLevel.DISK_ONLY)
+        rest = stored(rest.join(keys, "id"))
         # A pair with several keys in common is compared under the smallest one only.
-        left = _pairs(rest.alias("x"), rest.alias("y"), F.col("x.component") < F.col("y.component"), percent,
-                      F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")).persist(StorageLevel.DISK_ONLY)
+        left = stored(_pairs(rest.alias("x"), rest.alias("y"), F.col("x.component") < F.col("y.component"), percent,
+                      F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
         links = links.union(_links(left, sets_of(left), percent))
     known = sizes.where(F.col("id") != NO_ID).select("id").distinct()
     groups = components(known, links.union(same))
