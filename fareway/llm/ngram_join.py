@@ -25,8 +25,8 @@ from fareway.llm.bitmaps import bitmap_of, passes
 from fareway.llm.stored import stored
 from fareway.llm.words import mix, shingle_sets, slices, words_of
 
-FREQUENT = 32  # documents from which on a prefix token is frequent
-HUBS = 8
+FREQUENT = 8  # documents from which on a prefix token is frequent
+HUBS = 3
 COMMON_SHARE = 1e-6  # of all tokens; tokens above it go last in the order
 SKETCH_WORDS = 4
 NO_ID = -(1 << 63)
