@@ -50,12 +50,12 @@ def _split(rows: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def _gbt(features: list[str], label: str, seed: int = 7, depth: int = 6, step: float = 0.2,
-         iterations: int = 60, min_leaf: int = 1) -> Pipeline:
+         iterations: int = 60, min_leaf: int = 1, weight: str | None = None) -> Pipeline:
     assembler = VectorAssembler(inputCols=features, outputCol="features", handleInvalid="keep")
     gbt = GBTRegressor(featuresCol="features", labelCol=label, lossType="absolute",
                        maxIter=iterations, maxDepth=depth, stepSize=step, seed=seed, maxBins=300,
                        minInstancesPerNode=min_leaf)
-    return Pipeline(stages=[assembler, gbt])
+    return Pipeline(stages=[assembler, gbt.setWeightCol(weight) if weight else gbt])
 
 
 def _scores(scored: DataFrame, label: str, median: float, prediction: Column) -> DataFrame:
@@ -99,13 +99,11 @@ def tip_model(trips: DataFrame, model_path: str) -> DataFrame:
     features = ["fare_amount", "trip_distance", "duration", "hour", "weekday",
                 "PULocationID_f", "DOLocationID_f", "VendorID_f"]
     positive = F.col("fare_amount") > 0
-    # Spark's boosted trees start from a mean-fitted tree, so a few huge ratios
-    # from tiny fares would dominate it: the training ratio is clipped to [0, 1].
-    ratio = F.least(F.greatest(F.col("label") / F.col("fare_amount"), F.lit(0.0)), F.lit(1.0))
-    ratio_rows = train.where(positive).withColumn("ratio", ratio)
+    # Weighted by fare, a huge ratio from a tiny fare counts as little as its tip.
+    ratio_rows = train.where(positive).withColumn("ratio", F.col("label") / F.col("fare_amount"))
     # The ratio is mostly noise around its median: shallow trees, small steps
     # and large leaves keep the model from chasing it.
-    model = _gbt(features, "ratio", depth=3, step=0.05, iterations=40, min_leaf=200).fit(ratio_rows)
+    model = _gbt(features, "ratio", depth=3, step=0.05, iterations=40, min_leaf=200, weight="fare_amount").fit(ratio_rows)
     model.write().save(new_version(model_path))
     median = train.agg(F.median("label")).first()[0]
     other = train.where(~positive).agg(F.median("label")).first()[0]
@@ -134,8 +132,8 @@ def demand_forecast(trips: DataFrame, weeks: int = 4) -> DataFrame:
     """Next-day hourly pickups per zone: the mean of the same hour over the last ``weeks`` weeks.
 
     The day forecast is the one after the last pickup day in the series; an
-    hour with no pickup on a history day counts as zero. Every zone with a
-    pickup in the window gets all 24 hours.
+    hour with no pickup on a history day counts as zero. Every zone that ever
+    had a pickup gets all 24 hours.
     """
     rows = trips.where(F.col(PICKUP).isNotNull() & F.col("PULocationID").isNotNull())
     hourly = rows.groupBy("PULocationID", hour_start(F.col(PICKUP)).alias("hour_start")).agg(
@@ -150,7 +148,7 @@ def demand_forecast(trips: DataFrame, weeks: int = 4) -> DataFrame:
                           & (F.col("hour_start").cast("date") <= F.lit(last_day)))
     per_hour = window.groupBy("PULocationID", F.hour("hour_start").alias("h")).agg(
         (F.sum("trips") / F.lit(float(days))).alias("forecast_trips"))
-    zones = per_hour.select("PULocationID").distinct()
+    zones = hourly.select("PULocationID").distinct()
     grid = zones.select("PULocationID", F.explode(F.sequence(F.lit(0), F.lit(23))).alias("h"))
     next_day = F.date_add(F.lit(last_day), 1)
     out = grid.join(per_hour, ["PULocationID", "h"], "left")

@@ -11,6 +11,8 @@ ever-growing query nor recomputes from the trips after an executor loss.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -38,7 +40,7 @@ def weighted_edges(trips: DataFrame) -> DataFrame:
 
 
 def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
-             max_iter: int = 500, check_every: int = 10) -> DataFrame:
+             check_every: int = 10) -> DataFrame:
     """Stationary distribution of the damped random walk over weighted trip flows.
 
     A node without out-edges jumps uniformly; the result sums to 1. The mass
@@ -59,7 +61,7 @@ def pagerank(trips: DataFrame, damping: float = 0.85, tol: float = 1e-10,
     ranks = vertex.select("id", F.lit(1.0 / n).alias("rank"))
     last = ranks
     everyone = Window.partitionBy()  # one row per zone id: a small window
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         flow = (links.join(ranks.withColumnRenamed("id", "src"), "src")
                      .groupBy(F.col("dst").alias("id")).agg(F.sum(F.col("rank") * F.col("p")).alias("flow")))
         inflow = vertex.join(flow, "id", "left").select("id", F.coalesce("flow", F.lit(0.0)).alias("flow"))
@@ -81,7 +83,7 @@ def zone_flow_pagerank(spark: SparkSession, folder: str) -> DataFrame:
     return pagerank(green_trips(spark, folder))
 
 
-def components(trips: DataFrame, min_trips: int = 1, max_iter: int = 1000) -> DataFrame:
+def components(trips: DataFrame, min_trips: int = 1) -> DataFrame:
     """Connected components of the undirected zone graph; each labelled by its smallest id.
 
     Label propagation: every node repeatedly takes the smallest label among
@@ -95,7 +97,7 @@ def components(trips: DataFrame, min_trips: int = 1, max_iter: int = 1000) -> Da
     links = undirected.select(F.col("a").alias("u"), F.col("b").alias("v")).unionByName(
         undirected.select(F.col("b").alias("u"), F.col("a").alias("v"))).checkpoint(eager=True)
     labels = nodes(trips).select("id", F.col("id").alias("label")).checkpoint(eager=True)
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         offered = (links.join(labels.withColumnRenamed("id", "v"), "v")
                         .groupBy(F.col("u").alias("id")).agg(F.min("label").alias("offer")))
         new = (labels.join(offered, "id", "left")
@@ -114,8 +116,7 @@ def zone_flow_components(spark: SparkSession, folder: str) -> DataFrame:
     return components(green_trips(spark, folder))
 
 
-def hops_from(trips: DataFrame, zones: DataFrame, start_zone: str = "East Harlem North",
-              max_iter: int = 10_000) -> DataFrame:
+def hops_from(trips: DataFrame, zones: DataFrame, start_zone: str = "East Harlem North") -> DataFrame:
     """Fewest trip hops from any zone id named ``start_zone`` to every reachable id (BFS)."""
     shared_dir(trips.sparkSession)  # checkpoints go to the session's shared folder
     edges = (trips.where(F.col("PULocationID").isNotNull() & F.col("DOLocationID").isNotNull())
@@ -124,7 +125,7 @@ def hops_from(trips: DataFrame, zones: DataFrame, start_zone: str = "East Harlem
     starts = zones.where(F.col("Zone") == F.lit(start_zone)).select(F.col("LocationID").alias("id")).distinct()
     reached = starts.select("id", F.lit(0).alias("hops")).checkpoint(eager=True)
     frontier = reached
-    for step in range(1, max_iter + 1):
+    for step in count(1):
         nxt = (edges.join(frontier.select(F.col("id").alias("src")), "src")
                     .select(F.col("dst").alias("id")).distinct()
                     .join(reached.select("id"), "id", "left_anti")

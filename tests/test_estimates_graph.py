@@ -126,3 +126,21 @@ def test_hops_match_bfs(spark, small):
                 queue.append(v)
     got = {r["LocationID"]: r["hops"] for r in network.zone_reachability_hops(spark, small).collect()}
     assert got == dist
+
+
+def test_sample_does_not_depend_on_file_splits(spark, medium):
+    def sample():
+        return sorted(tuple(r) for r in estimates.sampled_mean_fare_by_month(spark, medium).collect())
+
+    whole = sample()
+    before = spark.conf.get("spark.sql.files.maxPartitionBytes")
+    spark.conf.set("spark.sql.files.maxPartitionBytes", "64k")
+    try:
+        assert sample() == whole
+    finally:
+        spark.conf.set("spark.sql.files.maxPartitionBytes", before)
+
+
+def test_components_follow_a_long_chain(spark):
+    chain = spark.createDataFrame([(i, i + 1) for i in range(40)], "PULocationID long, DOLocationID long")
+    assert {r["component"] for r in network.components(chain).collect()} == {0}
