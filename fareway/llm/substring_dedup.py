@@ -85,11 +85,12 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
             again[order] = same
             take = pa.array(owners)
             yield pa.RecordBatch.from_arrays(
-                [pa.array(hashes.view(np.int64)), batch.column("id").take(take), batch.column("text_hash").take(take),
-                 pa.array((starts - words.bounds[owners]).astype(np.int32)), pa.array(again)],
-                ["window", "id", "text_hash", "start", "again"])
+                [pa.array(hashes.view(np.int64)), pa.array((starts - words.bounds[owners]).astype(np.int32)),
+                 batch.column("id").take(take), batch.column("text_hash").take(take), pa.array(again)],
+                ["window", "start", "id", "text_hash", "again"])
 
-    places = rows.mapInArrow(indexed, "window long, id long, text_hash long, start int, again boolean")
+    # What differs from row to row comes first, so that the rest compresses as one run in the shuffle.
+    places = rows.mapInArrow(indexed, "window long, start int, id long, text_hash long, again boolean")
     first = places.groupBy("window").agg(F.min("id").alias("source"), F.count("*").alias("n")).where("n > 1").drop("n")
     earlier = places.join(first, "window").where("source < id OR again")
     return earlier.groupBy("id", "text_hash").agg(
