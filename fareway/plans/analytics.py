@@ -98,15 +98,10 @@ WHERE trip_distance < 100 ORDER BY 1 DESC, 2
 
 def longest_per_day(trips: DataFrame, cap: float = 100.0) -> DataFrame:
     rows = trips.where((F.col("trip_distance") < cap) & F.col(PICKUP).isNotNull())
-    per_day = rows.groupBy(to_day(F.col(PICKUP)).alias("Day")).agg(
-        F.max("trip_distance").alias("max_distance"))
-    # The per-day maxima are one row per day: broadcast (after a size check)
-    # to count ties without shuffling the trips a second time by day.
-    return (rows.select(to_day(F.col(PICKUP)).alias("Day"), "trip_distance")
-                .join(broadcast_if_small(per_day), "Day")
-                .where(F.col("trip_distance") == F.col("max_distance"))
-                .groupBy("Day", "max_distance")
-                .agg(F.count(F.lit(1)).alias("trips_at_max")))
+    # Trips are counted per distance first, so each day's longest needs no second look at the trips.
+    counts = rows.groupBy(to_day(F.col(PICKUP)).alias("Day"), "trip_distance").agg(F.count(F.lit(1)).alias("trips"))
+    return counts.groupBy("Day").agg(F.max("trip_distance").alias("max_distance"),
+                                     F.max_by("trips", "trip_distance").alias("trips_at_max"))
 
 
 def longest_trip_each_day(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fareway.functions import exact_sum, hour_start, month_start, safe_ratio
-from fareway.operators.joins import broadcast_if_small
 from fareway.operators.ranking import winner_per_group
 from fareway.sources.tables import green_trips
 
@@ -235,7 +234,7 @@ def pair_flow_changes(trips: DataFrame) -> DataFrame:
                               F.col("trips").alias("previous_trips"))
     months = monthly.select("month").distinct()  # one row per calendar month
     both = (monthly.join(previous, ["month", "PULocationID", "DOLocationID"], "full_outer")
-                   .join(broadcast_if_small(months), "month", "left_semi"))
+                   .join(months, "month", "left_semi"))
     status = (F.when(F.col("previous_trips").isNull(), F.lit("new"))
                .when(F.col("trips").isNull(), F.lit("vanished"))
                .otherwise(F.lit("continuing")))
