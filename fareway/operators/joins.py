@@ -1,9 +1,9 @@
 """Joins of trip facts to the zone dimension and of new rows to history.
 
-The zone lookup is a dimension of a few hundred rows. It is broadcast only
-after its size is checked with a bounded count (``limit(n + 1)``); beyond
-the bound the join falls back to a shuffled join and adaptive execution
-decides at run time.
+The zone lookup is a dimension of a few hundred rows. Spark broadcasts it
+while its size is below ``spark.sql.autoBroadcastJoinThreshold``; a larger
+dimension is joined by a shuffle. ``broadcast_if_small`` is for derived tables,
+whose size the planner can't estimate.
 """
 
 from __future__ import annotations
@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Largest dimension (in rows) the joins broadcast without asking the planner.
+# Largest derived table (in rows) that is broadcast without asking the planner.
 MAX_BROADCAST_ROWS = 1_000_000
 
 
@@ -27,8 +27,7 @@ def broadcast_if_small(dim: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Da
 
 
 def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
-                   prefix: str, columns: list[str],
-                   max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+                   prefix: str, columns: list[str]) -> DataFrame:
     """Inner equi-join of ``fact.fk`` to ``dim.pk``, adding ``columns`` as ``prefix + name``.
 
     Rows whose key is NULL or has no dimension row drop out. Several ids
@@ -36,16 +35,15 @@ def join_dimension(fact: DataFrame, dim: DataFrame, fk: str, pk: str,
     """
     side = dim.select(F.col(pk).alias(f"{prefix}{pk}"),
                       *[F.col(c).alias(f"{prefix}{c}") for c in columns])
-    side = broadcast_if_small(side, max_rows)
     return fact.join(side, F.col(fk) == F.col(f"{prefix}{pk}"), "inner").drop(f"{prefix}{pk}")
 
 
 def join_roles(fact: DataFrame, dim: DataFrame, roles: dict[str, str], pk: str,
-               columns: list[str], max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+               columns: list[str]) -> DataFrame:
     """Join one dimension once per role, e.g. ``{"pu_": "PULocationID", "do_": "DOLocationID"}``."""
     out = fact
     for prefix, fk in roles.items():
-        out = join_dimension(out, dim, fk, pk, prefix, columns, max_rows)
+        out = join_dimension(out, dim, fk, pk, prefix, columns)
     return out
 
 
