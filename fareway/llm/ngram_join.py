@@ -198,15 +198,14 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     to_hubs = _pairs(spread.alias("x"), hubs.alias("y"), F.col("x.id") != F.col("y.id"), percent)
 
     def sets_of(pairs: DataFrame) -> DataFrame:
-        wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-        likely = spark.sparkContext.broadcast(bitmap_of(wanted, "id"))
+        # Not stored: both sides of a pair read the same shuffled sets.
+        likely = spark.sparkContext.broadcast(bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
 
         def chosen(ids, sets):
             keep = np.flatnonzero(passes(likely.value, ids.astype(np.int64).view(np.uint64)))
             return ids[keep], pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))
 
-        return (stored(_map_sets(single, words, "id long, tokens array<long>", chosen).join(wanted, "id", "left_semi")
-                .dropDuplicates(["id"])))
+        return _map_sets(single, words, "id long, tokens array<long>", chosen).dropDuplicates(["id"])
 
     first = stored(pairs.union(to_hubs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
     links = stored(_links(first, sets_of(first), percent))
@@ -214,12 +213,8 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
     if many.head(1):
         grouped = many.join(components(ids, links), "id")
         mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        rest = grouped.join(mixed.select("key"), "key", "left_semi")
-        keys = rest.groupBy("id").agg(F.collect_list("key").alias("keys"))
-        rest = stored(rest.join(keys, "id"))
-        # A pair with several keys in common is compared under the smallest one only.
-        left = stored(_pairs(rest.alias("x"), rest.alias("y"), F.col("x.component") < F.col("y.component"), percent,
-                      F.array_min(F.array_intersect("x.keys", "y.keys")) == F.col("x.key")))
+        rest = stored(grouped.join(mixed.select("key"), "key", "left_semi"))
+        left = stored(_pairs(rest.alias("x"), rest.alias("y"), F.col("x.component") < F.col("y.component"), percent).distinct())
         links = links.union(_links(left, sets_of(left), percent))
     known = sizes.where(F.col("id") != NO_ID).select("id").distinct()
     groups = components(known, links.union(same))
@@ -228,8 +223,7 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
                     F.col("component").alias("component_id")))
 
 
-def _pairs(x: DataFrame, y: DataFrame, different: Column, percent: int, last: Column | None = None) -> DataFrame:
+def _pairs(x: DataFrame, y: DataFrame, different: Column, percent: int) -> DataFrame:
     """Pairs ``a``, ``b`` of documents under one key that could match."""
-    condition = (F.col("x.key") == F.col("y.key")) & different & _could_match("x", "y", percent)
-    joined = x.join(y, condition if last is None else condition & last)
+    joined = x.join(y, (F.col("x.key") == F.col("y.key")) & different & _could_match("x", "y", percent))
     return joined.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
