@@ -201,7 +201,7 @@ def _frequent(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]
 
 
 def score_texts(docs: DataFrame, learned: DataFrame, doc_id: str = "doc_id", text: str = "text",
-                frequent: int = 1 << 21) -> DataFrame:
+                frequent: int = 1 << 16) -> DataFrame:
     """Per document of ``docs`` its scores under what the texts of ``learned`` teach.
 
     ``n_tokens``: words and one end. ``n_known``: those that ``learned`` has.
