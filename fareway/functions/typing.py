@@ -70,13 +70,24 @@ def name_bound_value(col: Column, dtype: T.DataType) -> Column:
     return text.try_cast(dtype)
 
 
-def type_by_name(df: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = ()) -> DataFrame:
+def name_bound_or_fail(col: Column, dtype: T.DataType, name: str) -> Column:
+    """Like :func:`name_bound_value`, but text that does not parse fails the job."""
+    value = name_bound_value(col, dtype)
+    bad = F.raise_error(F.concat(F.lit(f"{name} can't hold the text: "), col)).cast(dtype)
+    return F.when(value.isNull() & null_if_token(col).isNotNull(), bad).otherwise(value)
+
+
+def type_by_name(df: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = (),
+                 must_parse: bool = False) -> DataFrame:
     """Type a text frame of one dataset by column name (refresh typing).
 
     Columns are looked up by name, so a file whose header lists them in another
     order types the same. ``keep`` names extra columns carried through first.
+    Text that is neither missing nor of the column's type becomes NULL or, with
+    ``must_parse``, fails the job.
     """
-    typed = [name_bound_value(F.col(c.name), c.refresh).alias(c.name) for c in spec.columns]
+    typed = [(name_bound_or_fail(F.col(c.name), c.refresh, c.name) if must_parse
+              else name_bound_value(F.col(c.name), c.refresh)).alias(c.name) for c in spec.columns]
     return df.select(*[F.col(k) for k in keep], *typed)
 
 

@@ -10,6 +10,7 @@ stay until an operator removes them.
 * :func:`replace_table` -- a new version with the frame's rows and schema.
 * :func:`replace_empty` -- a new, empty version with the frame's schema.
 * :func:`append_rows` -- add rows by column name, no deduplication.
+* :func:`publish_view` -- a catalog view over a table's current version, for SQL.
 * :func:`ensure_table` -- create an empty table with a schema if missing.
 * :func:`reload_staging` -- a fresh staging version holding one batch.
 * :func:`merge_insert_only` -- ``MERGE ... WHEN NOT MATCHED THEN INSERT`` as an
@@ -95,6 +96,12 @@ def replace_empty(df: DataFrame, path: str) -> str:
     return replace_table(df.limit(0), path)
 
 
+def publish_view(spark: SparkSession, name: str, folder: str) -> None:
+    """Let SQL read the Parquet ``folder`` under ``name``; an earlier view of that name now shows this folder."""
+    quoted = ".".join(f"`{part}`" for part in name.split("."))
+    spark.sql(f"CREATE OR REPLACE VIEW {quoted} AS SELECT * FROM parquet.`{folder}`")
+
+
 def ensure_table(spark: SparkSession, path: str, schema: T.StructType,
                  partition_by: list[str] | None = None) -> bool:
     """Create an empty table with ``schema`` unless one exists; True if created.

@@ -9,8 +9,8 @@ Two dialects read the same files:
   NULL and a quoted empty field ``""`` stays the empty string. Rows with the
   wrong number of fields carry their raw line in ``_corrupt_record``.
 
-Gzip files are decompressed by Spark's codec; a gzip file is not splittable,
-so it is read by one task, while plain files split across tasks.
+A quoted field may hold line breaks, so each file is read by one task. The
+monthly files are gzip files, which Spark can't split in any case.
 """
 
 from __future__ import annotations
@@ -26,12 +26,13 @@ from fareway.session import file_exists
 # A null marker no field can hold, so quoted empty fields stay empty strings.
 NO_NULL_TEXT = "\u0001"
 CORRUPT = "_corrupt_record"
+EXTRA = "_extra_field"
 
 
 def _common(reader):
     return (reader.option("header", True)
                   .option("escape", '"')
-                  .option("multiLine", False)
+                  .option("multiLine", True)
                   .option("ignoreLeadingWhiteSpace", False)
                   .option("ignoreTrailingWhiteSpace", False))
 
@@ -52,16 +53,22 @@ def read_name_bound(spark: SparkSession, paths: list[str] | str,
                     with_position: bool = False) -> DataFrame:
     """All fields as text, columns named by the header, plus ``source_file``.
 
-    With ``with_position`` a leading ``index`` column holds each row's 0-based
-    position among its file's data rows.
+    Missing fields at the end of a row are NULL; a row with more fields than the
+    header fails the job that reads it. With ``with_position`` a leading
+    ``index`` column holds each row's 0-based position among its file's data rows.
     """
     paths = [paths] if isinstance(paths, str) else list(paths)
     require_files(spark, paths)
-    df = _common(spark.read).option("inferSchema", False).csv(paths)
-    cols = [source_name().alias("source_file"), *[F.col(f"`{c}`") for c in df.columns]]
-    if with_position:
-        return with_file_position(df, cols)
-    return df.select(*cols)
+    names = _common(spark.read).option("inferSchema", False).csv(paths).columns
+    df = _common(spark.read).schema(T.StructType([T.StructField(c, T.StringType()) for c in [*names, EXTRA]])).csv(paths)
+    too_long = F.raise_error(F.concat(F.lit("more fields than the header has in "), source_name())).cast("string")
+    first = F.when(F.col(EXTRA).isNotNull(), too_long).otherwise(F.col(f"`{names[0]}`")).alias(names[0])
+    cols = [source_name().alias("source_file"), first, *[F.col(f"`{c}`") for c in names[1:]]]
+    if not with_position:
+        return df.select(*cols)
+    if len(df.inputFiles()) == 1:  # one file is one task, which numbers its rows from 0
+        return df.select(F.monotonically_increasing_id().alias("index"), *cols)
+    return with_file_position(df, cols)
 
 
 def read_positional(spark: SparkSession, paths: list[str] | str, spec: DatasetSpec) -> DataFrame:
@@ -79,14 +86,3 @@ def read_positional(spark: SparkSession, paths: list[str] | str, spec: DatasetSp
           .csv(paths))
     return df.select(source_name().alias("source_file"), *spec.names, CORRUPT)
 
-
-def read_inferred(spark: SparkSession, path: str) -> DataFrame:
-    """A small lookup CSV with names from its header and inferred types."""
-    require_files(spark, [path])
-    return _common(spark.read).option("inferSchema", True).csv(path)
-
-
-def month_paths(root: str, spec: DatasetSpec, months: list[tuple[int, int]],
-                suffix: str = ".gz") -> list[str]:
-    """Landing-area paths ``{root}/{dataset}_tripdata_YYYY-MM.csv{suffix}``."""
-    return [f"{root.rstrip('/')}/{spec.file_name(y, m)}{suffix}" for y, m in months]

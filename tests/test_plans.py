@@ -69,7 +69,10 @@ def test_file_positions_shuffle_only_split_counts(spark, scratch):
     from tests.helpers import write_csv, yellow_row
 
     path = write_csv(f"{scratch}/yellow_tripdata_2021-01.csv", YELLOW.names, [yellow_row()] * 10, compress=False)
-    text = plan_text(read_name_bound(spark, path, with_position=True))
+    alone = plan_text(read_name_bound(spark, path, with_position=True))
+    assert alone.count("FileScan csv") == 1 and "Exchange" not in alone and "Join" not in alone
+    second = write_csv(f"{scratch}/yellow_tripdata_2021-02.csv", YELLOW.names, [yellow_row()] * 10, compress=False)
+    text = plan_text(read_name_bound(spark, [path, second], with_position=True))
     assert "BroadcastHashJoin" in text
     # The only exchange below the join feeds the per-split aggregate.
     data_side = text.split("BroadcastExchange")[0]
