@@ -1,11 +1,10 @@
 """Find benchmark items, also edited ones, in documents.
 
-Item-sized windows of a document are compared with the items by edit distance
-in words. A random walk over the words (the CGK embedding) turns edit distance
-into Hamming distance: with every step it writes a word, and moves on or stays
-by a coin that depends on step and word. Equal samples of the written words
-make a window and an item candidates; several walks and samples together miss
-few pairs, and an exact alignment decides.
+Items are compared with stretches of a document by edit distance in words. Few
+edits leave some run of an item's words whole: ``k`` edits cut ``n`` words into
+``k + 1`` runs at most. Each item is looked up by all its runs of the length
+that is sure to be left, so no item within the allowed edits is missed, and an
+exact alignment decides.
 """
 
 from __future__ import annotations
@@ -17,105 +16,105 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.words import mix, runs_of, slices, words_of
+from fareway.llm.words import runs_of, slices, words_of
 
 # Words are letters, digits and all beyond ASCII.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
-WALKS = 16
-SAMPLED = 2
-GROWTH = 1.15  # between sizes of windows
 LEAST_WORDS = 8
+LONGEST_RUN = 8
 BLOCK_ITEMS = 50_000
+PLACES = 1 << 20  # compared at a time
 
 
 class Benchmark:
-    """Items indexed by the sampled words of their walks."""
+    """Items indexed by their runs of words."""
 
     def __init__(self, ids: list, texts: pa.Array, edits: float):
         words = words_of(texts, lower=True, separators=SEPARATORS)
-        lengths = np.diff(words.bounds)
-        fit = np.flatnonzero(lengths >= LEAST_WORDS)
-        self.edits = edits
-        self.ids = [ids[i] for i in fit]
-        self.items = [words.hashes[words.bounds[i]:words.bounds[i + 1]] for i in fit]
+        self.ids = ids
+        self.items = np.split(words.hashes, words.bounds[1:-1])
+        self.lengths = np.diff(words.bounds)
+        self.most = (edits * self.lengths).astype(np.int64)
         self.vocabularies = [set(i.tolist()) for i in self.items]
         self.pairs = np.unique(runs_of(words, 2)[0])
-        sizes = [int(LEAST_WORDS * GROWTH ** int(np.log(n / LEAST_WORDS) / np.log(GROWTH) + 1e-9)) for n in lengths[fit]]
+        # An edit breaks two word pairs at most. Pairs of one word repeated don't count: junk is full of them.
+        self.least_pairs = np.array([int((np.diff(i) != 0).sum()) for i in self.items], dtype=np.int64) - 2 * self.most
+        whole = np.clip(-(-(self.lengths - self.most) // (self.most + 1)), 1, LONGEST_RUN)
+        whole[self.lengths < LEAST_WORDS] = 0
         self.index = {}
-        for size in sorted(set(sizes)):
-            own = np.array([i for i, s in enumerate(sizes) if s == size])
-            # An edit breaks two word pairs at most. Pairs of one word repeated don't count: junk is full of them.
-            least = min(int((np.diff(self.items[i][:size]) != 0).sum()) - 2 * int(edits * len(self.items[i])) for i in own)
-            keys = walk_keys(np.stack([self.items[i][:size] for i in own]))
-            order = np.argsort(keys, axis=1)
-            self.index[size] = (np.take_along_axis(keys, order, axis=1), own[order], max(1, least))
+        for length in sorted(set(whole[whole > 0].tolist())):
+            runs, places = runs_of(words, length)
+            owners = np.searchsorted(words.bounds, places, side="right") - 1
+            own = np.flatnonzero(whole[owners] == length)
+            own = own[np.argsort(runs[own], kind="stable")]
+            self.index[length] = (runs[own], owners[own], places[own] - words.bounds[owners[own]])
 
     def hits(self, texts: pa.Array) -> list[list[dict]]:
         """Per text the items that it holds: where, and with how many edits."""
         found: list[dict] = [{} for _ in range(len(texts))]
         words = words_of(texts, lower=True, separators=SEPARATORS)
         runs, places = runs_of(words, 2)
+        shared = np.zeros(len(words.hashes) + 1, dtype=bool)
         if len(runs) and len(self.pairs):
             near = np.minimum(np.searchsorted(self.pairs, runs), len(self.pairs) - 1)
-            known = np.zeros(len(words.hashes) + 1, dtype=np.int32)
-            known[places + 1] = (self.pairs[near] == runs) & (words.hashes[places] != words.hashes[places + 1])
-            known = np.cumsum(known)
-            for size, (keys, items, least) in self.index.items():
-                self._search(words, known, size, keys, items, least, found)
+            shared[places] = self.pairs[near] == runs
+        known = np.zeros(len(words.hashes) + 1, dtype=np.int64)
+        known[1:] = np.cumsum(shared[:-1] & (words.hashes != np.append(words.hashes[1:], np.uint64(0))))
+        for length, index in self.index.items():
+            self._search(words, shared, known, length, index, found)
         return [sorted(f.values(), key=lambda h: (h["start"], h["item"])) for f in found]
 
-    def _search(self, words, known, size, keys, items, least, found) -> None:
-        """Windows with enough word pairs of the benchmark, looked up by their walks and then aligned."""
-        starts = np.flatnonzero(known[size:] - known[:-size] >= least) if len(known) > size else np.zeros(0, np.int64)
-        owners = np.searchsorted(words.bounds, starts, side="right") - 1
-        inside = starts + size <= words.bounds[owners + 1]
-        starts, owners = starts[inside], owners[inside]
-        for begin in range(0, len(starts), 4096):
-            part = starts[begin:begin + 4096]
-            walked = walk_keys(words.hashes[part[:, None] + np.arange(size)])
-            for own_keys, own_items, row in zip(keys, items, walked):
-                low = np.searchsorted(own_keys, row, side="left")
-                high = np.searchsorted(own_keys, row, side="right")
-                for k in np.flatnonzero(high > low):
-                    owner = int(owners[begin + k])
-                    for item in own_items[low[k]:high[k]]:
-                        self._align(words, owner, int(part[k]), int(item), found[owner])
-
-    def _align(self, words, owner: int, start: int, item: int, found: dict) -> None:
-        wanted = self.items[item]
-        most = int(self.edits * len(wanted))
-        before = found.get(item)
-        if before and (before["edits"] == 0 or start in before["tried"]):
+    def _search(self, words, shared, known, length, index, found) -> None:
+        """Look up runs of the texts; align items where enough word pairs of the benchmark stand around a run."""
+        keys, items, offsets = index
+        runs, places = runs_of(words, length)
+        for step in range(length - 1):
+            kept = shared[places + step]
+            runs, places = runs[kept], places[kept]
+        low, high = np.searchsorted(keys, runs, side="left"), np.searchsorted(keys, runs, side="right")
+        hit = np.flatnonzero(high > low)
+        places, low, sizes = places[hit], low[hit], (high - low)[hit]
+        ends = np.cumsum(sizes)
+        kept, begin = [], 0
+        while begin < len(places):
+            done = ends[begin] - sizes[begin]
+            end = max(begin + 1, int(np.searchsorted(ends, done + PLACES, side="right")))
+            part = slice(begin, end)
+            within = np.arange(ends[end - 1] - done) - np.repeat(ends[part] - sizes[part] - done, sizes[part])
+            entry = np.repeat(low[part], sizes[part]) + within
+            item, at = items[entry], np.repeat(places[part], sizes[part])
+            owner = np.searchsorted(words.bounds, at, side="right") - 1
+            start = at - offsets[entry]
+            first = np.maximum(words.bounds[owner], start - self.most[item])
+            last = np.minimum(words.bounds[owner + 1], start + self.lengths[item] + self.most[item])
+            near = known[last - 1] - known[first] >= self.least_pairs[item]
+            kept.append(np.stack([owner[near], item[near], start[near]]))
+            begin = end
+        if kept:
+            owner, item, start = np.concatenate(kept, axis=1)
+            order = np.lexsort((start, item, owner))
+            owner, item, start = owner[order], item[order], start[order]
+            # Runs of one item close together are compared once.
+            apart = (np.diff(owner) != 0) | (np.diff(item) != 0) | (np.diff(start) > self.most[item[1:]])
+            firsts = np.flatnonzero(np.append(True, apart)[:len(owner)])
+            lasts = np.flatnonzero(np.append(apart, True)[:len(owner)])
+            for o, i, a, b in zip(owner[firsts].tolist(), item[firsts].tolist(), start[firsts].tolist(), start[lasts].tolist()):
+                self._align(words, o, i, a, b, found[o])
+
+    def _align(self, words, owner: int, item: int, first: int, last: int, found: dict) -> None:
+        """Compare an item with the text around the places ``first`` to ``last``, where it may begin."""
+        wanted, most, before = self.items[item], int(self.most[item]), found.get(item)
+        if before and before["edits"] == 0:
             return
-        low = max(int(words.bounds[owner]), start - most)
-        high = min(int(words.bounds[owner + 1]), start + len(wanted) + most)
+        low = max(int(words.bounds[owner]), first - most)
+        high = min(int(words.bounds[owner + 1]), last + len(wanted) + most)
         known = self.vocabularies[item]
         if len(known.intersection(words.hashes[low:high].tolist())) < len(known) - most:
             return  # each edit takes one word away at most
-        edits, first, last = best_alignment(wanted, words.hashes[low:high])
+        edits, begin, end = best_alignment(wanted, words.hashes[low:high])
         if edits <= most and (not before or edits < before["edits"]):
-            tried = range(start - most, start + most + 1)
-            found[item] = {"item": self.ids[item], "start": low + first - int(words.bounds[owner]), "words": last - first,
-                           "edits": edits, "tried": tried}
-
-
-def walk_keys(windows: np.ndarray) -> np.ndarray:
-    """For each walk, a key of each window (a row of word hashes) from the sampled words of its embedding."""
-    n, size = windows.shape
-    ended = np.concatenate([windows, np.zeros((n, 1), np.uint64)], axis=1)
-    out = np.zeros((WALKS, n), dtype=np.uint64)
-    rows = np.arange(n)
-    for walk in range(WALKS):
-        random = np.random.default_rng(walk)
-        sampled = set(np.sort(random.choice(2 * size, SAMPLED, replace=False)).tolist())
-        coins = random.integers(1, 1 << 63, 2 * size, dtype=np.uint64) | np.uint64(1)
-        at = np.zeros(n, dtype=np.int64)
-        for step in range(max(sampled) + 1):
-            word = ended[rows, at]
-            if step in sampled:
-                out[walk] = mix(out[walk] + word + np.uint64(step + 1))
-            at = np.minimum(at + ((word * coins[step]) >> np.uint64(63)).astype(np.int64), size)
-    return out
+            found[item] = {"item": self.ids[item], "start": low + begin - int(words.bounds[owner]), "words": end - begin,
+                           "edits": edits}
 
 
 def best_alignment(wanted: np.ndarray, text: np.ndarray) -> tuple[int, int, int]:
