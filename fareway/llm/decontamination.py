@@ -20,7 +20,7 @@ from fareway.llm.words import runs_of, slices, words_of
 
 # Words are letters, digits and all beyond ASCII.
 SEPARATORS = bytes(c for c in range(128) if not chr(c).isalnum())
-LEAST_WORDS = 8
+LEAST_WORDS = 8  # of an item that may be edited
 LONGEST_RUN = 8
 BLOCK_ITEMS = 50_000
 PLACES = 1 << 20  # compared at a time
@@ -34,15 +34,14 @@ class Benchmark:
         self.ids = ids
         self.items = np.split(words.hashes, words.bounds[1:-1])
         self.lengths = np.diff(words.bounds)
-        self.most = (edits * self.lengths).astype(np.int64)
+        self.most = np.where(self.lengths < LEAST_WORDS, 0, edits * self.lengths).astype(np.int64)
         self.vocabularies = [set(i.tolist()) for i in self.items]
         self.pairs = np.unique(runs_of(words, 2)[0])
         # An edit breaks two word pairs at most. Pairs of one word repeated don't count: junk is full of them.
         self.least_pairs = np.array([int((np.diff(i) != 0).sum()) for i in self.items], dtype=np.int64) - 2 * self.most
         whole = np.clip(-(-(self.lengths - self.most) // (self.most + 1)), 1, LONGEST_RUN)
-        whole[self.lengths < LEAST_WORDS] = 0
         self.index = {}
-        for length in sorted(set(whole[whole > 0].tolist())):
+        for length in sorted(set(whole.tolist())):
             runs, places = runs_of(words, length)
             owners = np.searchsorted(words.bounds, places, side="right") - 1
             own = np.flatnonzero(whole[owners] == length)
@@ -142,9 +141,9 @@ def mark_contaminated(docs: DataFrame, benchmark: DataFrame, edits: float = 0.2,
 
     Each leak has ``item``, ``start`` and ``words`` (its place, in words) and
     ``edits``. Words ignore case and punctuation. Items under ``LEAST_WORDS``
-    words occur by chance and are not looked for. Items are sent to all tasks in
-    blocks of about ``block_items``; a larger benchmark takes several passes. A
-    null text has no leaks. An input column named ``leaks`` is replaced.
+    words are found only without edits. Items are sent to all tasks in blocks of
+    about ``block_items``; a larger benchmark takes several passes. A null text
+    has no leaks. An input column named ``leaks`` is replaced.
     """
     items = benchmark.select(F.col(item_id).cast("long").alias("item"), F.col(item_text).alias("text")).where("text IS NOT NULL")
     blocks = -(-items.count() // block_items)
