@@ -21,7 +21,7 @@ STRONG = {
 }
 # Parts that mean little alone, and the kind of strong span that must stand near.
 WEAK = {
-    "key": (r"(?<![A-Za-z0-9/+=])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", "access"),
+    "key": (r"(?<![A-Za-z0-9/+])[A-Za-z0-9/+]{40}(?![A-Za-z0-9/+=])", "access"),
     "endpoint": (r"(?:https?://|s3://)[A-Za-z0-9._~:/?#@!$&'()*+,;=%-]+", "access"),
 }
 KINDS = [*STRONG, *WEAK]
