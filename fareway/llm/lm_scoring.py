@@ -9,8 +9,8 @@ the bits' log chances is the probability of the text.
 
 The contexts stay within a word, so a word always has the same score. Spark
 counts the distinct words of the corpus, the tables are filled from those
-counts, and a task scores each word only once. The tables have a fixed size,
-whatever the corpus.
+counts, and a task scores each word only once. Each order's table is sized by
+the contexts that the corpus has, so they seldom share a slot.
 """
 
 from __future__ import annotations
@@ -28,7 +28,9 @@ from pyspark.storagelevel import StorageLevel
 from fareway.llm.words import WHITE_SPACE, mix, slices, utf8_buffer, words_of
 
 ORDERS = 6
-TABLE_BITS = 18
+SLOTS_PER_CONTEXT = 8  # for each context and next byte, one slot per bit
+LEAST_BITS = 8
+WORDS_AT_ONCE = 1 << 15  # bounds a task's memory
 GATES = 8
 STEPS = 32  # of the refining table
 SLICE_BYTES = 4 << 20
@@ -36,8 +38,8 @@ WORD_END = 32
 A_TO_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
 
 
-def _contexts(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: the slots of all contexts (one row per order) and the bits themselves."""
+def _byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, with the words' ends: the keys of its contexts (one row per order) and the byte itself."""
     lengths = np.array([len(w) + 1 for w in words])
     codes = A_TO_LOWER[np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)].astype(np.uint32)
     place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
@@ -46,17 +48,31 @@ def _contexts(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     for order in range(ORDERS):
         keys[order] = so_far * np.uint32(ORDERS) + np.uint32(order)
         back = np.zeros(len(codes), dtype=np.uint32)
-        back[order + 1:] = codes[:len(codes) - order - 1]
+        back[order + 1:] = codes[:max(0, len(codes) - order - 1)]
         back[place < order + 1] = 1
         so_far = (so_far + back + np.uint32(1)) * np.uint32(0x2C1B3C6D)
         so_far ^= so_far >> np.uint32(15)
+    return keys, codes
+
+
+def _hashed(keys: np.ndarray, node: np.ndarray) -> np.ndarray:
+    out = (keys + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
+    out ^= out >> np.uint32(13)
+    return out * np.uint32(0xC2B2AE35)
+
+
+def _contexts(words: list[bytes], table_bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each of a byte's 8 bits: the slots of all contexts (one row per order) and the bits themselves.
+
+    The orders' tables, of ``2 ** table_bits`` slots each, lie end to end.
+    """
+    keys, codes = _byte_contexts(words)
+    shifts = (32 - table_bits).astype(np.uint32)[:, None]
+    begins = (np.cumsum(1 << table_bits) - (1 << table_bits)).astype(np.uint32)[:, None]
     node = np.ones(len(codes), dtype=np.uint32)
     for shift in range(7, -1, -1):
-        slots = (keys + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
-        slots ^= slots >> np.uint32(13)
-        slots = (slots * np.uint32(0xC2B2AE35)) >> np.uint32(32 - TABLE_BITS)
         bits = (codes >> np.uint32(shift)) & np.uint32(1)
-        yield slots, bits.astype(np.float32)
+        yield (_hashed(keys, node) >> shifts) + begins, bits.astype(np.float32)
         node = node * np.uint32(2) + bits
 
 
@@ -65,13 +81,14 @@ def _odds(ones: np.ndarray, all_: np.ndarray) -> np.ndarray:
 
 
 def _gate(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(seen + 1) / 2, GATES - 1).astype(np.int64)
+    return np.minimum(np.log2(seen + 1) / 2, GATES - 1).astype(np.uint8)
 
 
 @dataclass
 class BitMixer:
-    """``odds`` and ``gates``: per order and slot the log odds of a one, and how well it is known."""
+    """``odds`` and ``gates``: per slot the log odds of a one, and how well it is known."""
 
+    table_bits: np.ndarray
     odds: np.ndarray
     gates: np.ndarray
     weights: np.ndarray
@@ -80,12 +97,14 @@ class BitMixer:
 
     def word_scores(self, words: list[bytes]) -> np.ndarray:
         """Log10 chance of each word with its end."""
+        if len(words) > WORDS_AT_ONCE:
+            return np.concatenate([self.word_scores(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
         if not words:
             return np.zeros(0)
         total = None
-        for slots, bits in _contexts(words):
+        for slots, bits in _contexts(words, self.table_bits):
             gate = self.gates[slots[-1]]
-            mixed = sum(self.weights[order][gate] * self.odds[order][slots[order]] for order in range(ORDERS))
+            mixed = sum(self.weights[order][gate] * self.odds[slots[order]] for order in range(ORDERS))
             chance = self.refined[gate, np.clip(mixed * 2 + STEPS / 2, 0, STEPS - 1).astype(np.int64)]
             chance = (chance + 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))) / 2
             logs = np.log10(np.where(bits > 0, chance, 1 - chance))
@@ -123,53 +142,75 @@ def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
             .groupBy("hash", "word").agg(F.sum("count").alias("count")).where("count > 0"))
 
 
-def train_bit_mixer(words: DataFrame, sample: int = 20000, rows_per_task: int = 1 << 20, rate: float = 0.02) -> BitMixer:
-    """Fill the tables from a ``vocabulary``, then learn the weights from about ``sample`` of its words.
+def count_contexts(words: DataFrame) -> np.ndarray:
+    """Per order, about how many different contexts with their next byte the words have."""
+    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in slices(batches, "word", WORDS_AT_ONCE * 8):
+            keys, codes = _byte_contexts(batch.column("word").to_pylist())
+            for order in range(ORDERS):
+                found = np.unique(_hashed(keys[order], codes))
+                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), order, np.int32)), pa.array(found.astype(np.int64))],
+                                                 ["order", "context"])
+
+    rows = (words.select("word").mapInArrow(met, "order int, context long")
+            .groupBy("order").agg(F.approx_count_distinct("context").alias("n")).collect())
+    counts = np.zeros(ORDERS, dtype=np.int64)
+    for row in rows:
+        counts[row["order"]] = row["n"]
+    return counts
+
+
+def train_bit_mixer(words: DataFrame, share: float = 0.02, least: int = 20000, rows_per_task: int = 1 << 20,
+                    rate: float = 0.02) -> BitMixer:
+    """Fill the tables from a ``vocabulary``, then learn the weights from a ``share`` of its words, about ``least`` at least.
 
     While a sampled word is learned from, one occurrence of it is taken out of
     the counts, so that the weights suit words that the tables don't know.
     """
-    size = 1 << TABLE_BITS
     known = words.where(F.col("hash") != 0)
     n = known.count()
-    chunk = size // 16
+    slots_wanted = np.maximum(count_contexts(known) * SLOTS_PER_CONTEXT, 1 << LEAST_BITS)
+    table_bits = np.minimum(np.ceil(np.log2(slots_wanted)), 32).astype(np.int64)
+    size = int((1 << table_bits).sum())
+    chunk = 1 << 18
 
     def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ones, seen = np.zeros((ORDERS, size)), np.zeros((ORDERS, size))
-        for batch in slices(batches, "word"):
+        ones, seen = np.zeros(size), np.zeros(size)
+        for batch in slices(batches, "word", WORDS_AT_ONCE * 8):
             counts = batch.column("count").to_numpy()
             listed = batch.column("word").to_pylist()
             weight = np.repeat(counts, [len(w) + 1 for w in listed]).astype(np.float64)
-            for slots, bits in _contexts(listed):
+            for slots, bits in _contexts(listed, table_bits):
+                one = bits > 0
                 for order in range(ORDERS):
-                    seen[order] += np.bincount(slots[order], weight, size)
-                    ones[order] += np.bincount(slots[order], weight * bits, size)
-        for part in range(0, ORDERS * size, chunk):
+                    np.add.at(seen, slots[order], weight)
+                    np.add.at(ones, slots[order][one], weight[one])
+        for part in range(0, size, chunk):
             yield pa.RecordBatch.from_arrays(
-                [pa.array([part // chunk], pa.int32()), pa.array([ones.ravel()[part:part + chunk].tobytes()]),
-                 pa.array([seen.ravel()[part:part + chunk].tobytes()])], ["part", "ones", "seen"])
+                [pa.array([part // chunk], pa.int32()), pa.array([ones[part:part + chunk].tobytes()]),
+                 pa.array([seen[part:part + chunk].tobytes()])], ["part", "ones", "seen"])
 
     def summed(table: pa.Table) -> pa.Table:
         out = {name: sum(np.frombuffer(x.as_py()) for x in table.column(name)) for name in ("ones", "seen")}
-        return pa.table({"part": table.column("part")[:1], **{k: pa.array([v.tobytes()]) for k, v in out.items()}})
+        return pa.table({"part": table.column("part")[:1],
+                         **{k: pa.array([v.astype(np.float32).tobytes()]) for k, v in out.items()}})
 
     kinds = "part int, ones binary, seen binary"
     parts = (known.select("word", "count").repartition(max(1, -(-n // rows_per_task))).mapInArrow(filled, kinds)
              .groupBy("part").applyInArrow(summed, kinds).toArrow().sort_by("part"))
-    ones, seen = (np.concatenate([np.frombuffer(x.as_py()) for x in parts.column(c)] or [np.zeros(ORDERS * size)])
-                  .reshape(ORDERS, size) for c in ("ones", "seen"))
+    ones, seen = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.float32) for x in parts.column(c)] or [np.zeros(size, np.float32)])
+                  for c in ("ones", "seen"))
 
     weights = np.full((ORDERS, GATES), 0.3, dtype=np.float32)
     hits = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) + 0.5 - STEPS / 2) / 2)), (GATES, 1))
     trust = np.full((GATES, STEPS), 50.0)
     hits *= trust
     dealt = F.pmod(mix_column("hash"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.where(dealt < sample / max(n, 1)).toArrow().sort_by("hash").column("word").to_pylist()
+    chosen = known.where(dealt < max(share, least / max(n, 1))).toArrow().sort_by("hash").column("word").to_pylist()
     for begin in range(0, len(chosen), 50):  # online, a few words at a time
-        for slots, bits in _contexts(chosen[begin:begin + 50]):
-            rows = np.arange(ORDERS)[:, None]
-            inputs = _odds(np.maximum(ones[rows, slots] - bits, 0), np.maximum(seen[rows, slots] - 1, 0))
-            gate = _gate(np.maximum(seen[-1][slots[-1]] - 1, 0))
+        for slots, bits in _contexts(chosen[begin:begin + 50], table_bits):
+            inputs = _odds(np.maximum(ones[slots] - bits, 0), np.maximum(seen[slots] - 1, 0))
+            gate = _gate(np.maximum(seen[slots[-1]] - 1, 0))
             mixed = (weights[:, gate] * inputs).sum(axis=0)
             error = bits - 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
             step = np.clip(mixed * 2 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
@@ -181,7 +222,7 @@ def train_bit_mixer(words: DataFrame, sample: int = 20000, rows_per_task: int =
     shares = np.array([spaces.get(c, 0) + 0.5 for c in WHITE_SPACE])
     separators = np.zeros(256)
     separators[list(WHITE_SPACE)] = np.log10(shares / shares.sum())
-    return BitMixer(_odds(ones, seen), _gate(seen[-1]), weights, np.clip(hits / trust, 1e-6, 1 - 1e-6), separators)
+    return BitMixer(table_bits, _odds(ones, seen), _gate(seen), weights, np.clip(hits / trust, 1e-6, 1 - 1e-6), separators)
 
 
 def mix_column(name: str):
