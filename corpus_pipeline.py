@@ -28,10 +28,16 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, folder: str) -> D
 
 
 def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies, once; those without an id stay."""
-    first = (similar_groups(docs.select("doc_id", "text")).where("doc_id = component_id")
-             .select(F.col("doc_id").alias("first")).distinct())
-    kept = docs.join(first, F.col("doc_id") == F.col("first"), "left_semi").dropDuplicates(["doc_id"])
+    """Keep the document with the smallest id of each group of near copies, once; those without an id stay.
+
+    Documents are told apart by id and text, so different texts under one id all stay.
+    """
+    own = docs.where("doc_id IS NOT NULL").withColumn("own_key", F.xxhash64("doc_id", "text"))
+    groups = (similar_groups(own.select(F.col("own_key").alias("doc_id"), "text"))
+              .select(F.col("doc_id").alias("own_key"), "component_id").distinct())
+    first = (own.select("own_key", "doc_id").join(groups, "own_key").groupBy("component_id")
+             .agg(F.min(F.struct("doc_id", "own_key")).alias("first")).select("first.own_key"))
+    kept = own.join(first, "own_key", "left_semi").dropDuplicates(["own_key"]).select(*docs.columns)
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
