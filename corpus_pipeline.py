@@ -53,8 +53,8 @@ def mask_credentials(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def mix_to_targets(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the documents that the mix takes; ``copies`` says how often."""
-    return mix_sources(docs).where("copies > 0")
+    """Write each document as many times as the mix takes it."""
+    return mix_sources(docs).where("copies > 0").withColumn("copies", F.explode(F.sequence(F.lit(1), "copies"))).drop("copies")
 
 
 STAGES = [
