@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -17,6 +18,8 @@ from fareway.llm.ngram_join import similar_groups
 from fareway.llm.secrets import KINDS, STRONG, count_kind, describe_spans, find_secrets
 from fareway.llm.substring_dedup import remove_repeats
 from fareway.llm.token_counts import count_tokens
+from fareway.llm.warc import read_archives, write_archives
+from fareway.session import shared_dir
 
 
 def documents(spark: SparkSession, folder: str) -> DataFrame:
@@ -102,3 +105,13 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
 def near_copies(spark: SparkSession, folder: str) -> DataFrame:
     """Groups of documents whose four-word shingles are the same to 85 percent or more."""
     return similar_groups(documents(spark, folder), words=4, percent=85)
+
+
+def web_archives(spark: SparkSession, folder: str) -> DataFrame:
+    """All web pages written to archives in the shared folder, as the archives describe them."""
+    pages = spark.read.parquet(f"{folder.rstrip('/')}/pages.parquet")
+    path = f"{shared_dir(spark)}/archives-{uuid.uuid4().hex}"
+    write_archives(pages, path)
+    kind = pages.schema["page_id"].dataType
+    return read_archives(spark, path).select(F.col("record_id").try_cast(kind).alias("page_id"), "payload_bytes", "payload_digest", "record_type",
+                                             F.col("refers_to").try_cast(kind).alias("refers_to"))
