@@ -14,6 +14,7 @@ from fareway.functions.typing import (
     NULL_TOKENS,
     all_valid,
     invalid_columns,
+    name_bound_valid,
     name_bound_value,
     null_if_token,
     parse_timestamp,
@@ -25,7 +26,7 @@ from fareway.functions.typing import (
 __all__ = [
     "NULL_TOKENS", "all_valid", "canonical_double_text", "canonical_text",
     "exact_sum", "exact_value", "file_month", "fingerprint", "format_mib", "hour_start", "invalid_columns",
-    "month_file_name", "month_start", "name_bound_value", "null_if_token", "outside_file_month",
+    "month_file_name", "month_start", "name_bound_valid", "name_bound_value", "null_if_token", "outside_file_month",
     "parse_timestamp", "row_fingerprint", "safe_ratio", "strict_valid", "to_day",
     "type_by_name", "type_strict",
 ]

@@ -77,6 +77,20 @@ def name_bound_or_fail(col: Column, dtype: T.DataType, name: str) -> Column:
     return F.when(value.isNull() & null_if_token(col).isNotNull(), bad).otherwise(value)
 
 
+def name_bound_valid(col: Column, dtype: T.DataType) -> Column:
+    """True when a field is missing or fits its column under the name-bound reader.
+
+    Whole numbers may have a zero fraction; numbers are decimal, times are
+    calendar times ``YYYY-MM-DD HH:MM:SS``, and text may be anything.
+    """
+    if isinstance(dtype, T.StringType):
+        return F.lit(True)
+    text = null_if_token(col)
+    if isinstance(dtype, (T.LongType, T.IntegerType)):
+        text = F.regexp_replace(text, _ZERO_FRACTION_INT, "$1")
+    return strict_valid(text, dtype)
+
+
 def type_by_name(df: DataFrame, spec: DatasetSpec, keep: tuple[str, ...] = (),
                  must_parse: bool = False) -> DataFrame:
     """Type a text frame of one dataset by column name (refresh typing).

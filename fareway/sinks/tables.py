@@ -9,6 +9,7 @@ stay until an operator removes them.
 
 * :func:`replace_table` -- a new version with the frame's rows and schema.
 * :func:`replace_empty` -- a new, empty version with the frame's schema.
+* :func:`publish_version` -- let readers see a version that was written unpublished.
 * :func:`append_rows` -- add rows by column name, no deduplication.
 * :func:`publish_view` -- a catalog view over a table's current version, for SQL.
 * :func:`ensure_table` -- create an empty table with a schema if missing.
@@ -75,14 +76,17 @@ def read_current(spark: SparkSession, path: str, schema: T.StructType | str | No
 
 
 def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = None,
-                  max_records_per_file: int | None = None) -> str:
+                  max_records_per_file: int | None = None, published: bool = True) -> str:
     """Replace the table at ``path`` with ``df``'s rows and schema; return the new version.
 
     ``max_records_per_file`` bounds the rows of each output file (the unit a
-    reader or a retried task handles).
+    reader or a retried task handles). A version that isn't ``published`` is written
+    without its mark of success, so readers keep to the one before.
     """
     version = new_version(path)
     writer = df.write.mode("errorifexists")
+    if not published:
+        writer = writer.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
     if max_records_per_file:
         writer = writer.option("maxRecordsPerFile", int(max_records_per_file))
     if partition_by:
@@ -91,6 +95,12 @@ def replace_table(df: DataFrame, path: str, partition_by: list[str] | None = Non
     return version
 
 
+def publish_version(spark: SparkSession, version: str) -> None:
+    """Make a version written with ``published=False`` the table's current one, in one step."""
+    fs, mark = _hadoop_fs(spark, f"{version}/_SUCCESS")
+    fs.create(mark).close()
+
+
 def replace_empty(df: DataFrame, path: str) -> str:
     """Recreate the table, empty, with ``df``'s schema; return the new version."""
     return replace_table(df.limit(0), path)

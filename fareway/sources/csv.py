@@ -71,6 +71,23 @@ def read_name_bound(spark: SparkSession, paths: list[str] | str,
     return with_file_position(df, cols)
 
 
+def read_with_surplus(spark: SparkSession, path: str) -> DataFrame:
+    """One file's fields as text, named by the header, with ``index`` and ``surplus``.
+
+    ``index`` is a row's 0-based position. ``surplus`` tells whether the row has
+    more fields than the header, even if those are empty; a shorter row has NULLs.
+    """
+    require_files(spark, [path])
+    names = _common(spark.read).csv(path).columns
+    schema = T.StructType([T.StructField(c, T.StringType()) for c in [*names, CORRUPT]])
+    rows = _common(spark.read).schema(schema).option("columnNameOfCorruptRecord", CORRUPT).csv(path)
+    # Only rows of another length than the header carry their text, so few are looked at.
+    outside_quotes = F.regexp_replace(CORRUPT, '"(?:[^"]++|"")*+"', "")
+    commas = F.length(outside_quotes) - F.length(F.replace(outside_quotes, F.lit(","), F.lit("")))
+    return rows.select(F.monotonically_increasing_id().alias("index"), *[F.col(f"`{c}`") for c in names],
+                       F.coalesce(commas >= len(names), F.lit(False)).alias("surplus"))
+
+
 def read_positional(spark: SparkSession, paths: list[str] | str, spec: DatasetSpec) -> DataFrame:
     """Fields bound by position to ``spec``'s file order, as text, plus
     ``source_file`` and ``_corrupt_record`` (NULL for well-formed rows)."""
