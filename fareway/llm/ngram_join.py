@@ -22,13 +22,12 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.bitmaps import bitmap_of, passes
+from fareway.llm.rarity import FREQUENT, Rarity, measure_rarity
 from fareway.llm.stored import stored
 from fareway.llm.words import mix, shingle_sets, slices, words_of
 
-FREQUENT = 8  # documents from which on a prefix token is frequent
-HUBS = 3
-COMMON_SHARE = 1e-6  # of all tokens; tokens above it go last in the order
-SKETCH_WORDS = 4
+HUBS = 6
+HUB_ROUNDS = 2
 NO_ID = -(1 << 63)
 
 
@@ -45,26 +44,20 @@ def _levels(n: int, share: float) -> range:
 class Prefixes:
     """Extended prefixes of token sets, for one similarity and one global order."""
 
-    def __init__(self, percent: int, common: np.ndarray):
-        self.percent, self.share, self.common = percent, percent / 100, common
+    def __init__(self, percent: int, rarity: Rarity):
+        self.percent, self.share, self.rarity = percent, percent / 100, rarity
 
-    def of(self, tokens: np.ndarray) -> np.ndarray:
+    def keys(self, tokens: np.ndarray) -> np.ndarray:
+        """Single rare tokens, and pairs of frequent ones from one subclass, per level; tokens of one document are left out."""
         n = len(tokens)
         missing = n - -(-self.percent * n // 100)
         size = missing + 1 + max((_subclasses(v, self.share) for v in _levels(n, self.share)), default=0)
-        if size >= n or not len(self.common):
-            return tokens[:size]
-        near = np.minimum(np.searchsorted(self.common, tokens), len(self.common) - 1)
-        last = self.common[near] == tokens
-        return np.concatenate([tokens[~last], tokens[last]])[:size]
-
-    def keys(self, tokens: np.ndarray, repeated: np.ndarray, frequent: np.ndarray) -> np.ndarray:
-        """Single rare tokens, and pairs of frequent ones from one subclass, per level."""
-        prefix = self.of(tokens)
-        prefix = prefix[passes(repeated, prefix)]
-        often = passes(frequent, prefix)
-        out, many = [prefix[~often]], np.sort(prefix[often])
-        for level in _levels(len(tokens), self.share) if len(many) > 1 else ():
+        classes = self.rarity.classes(tokens)
+        first = np.argsort(classes, kind="stable")[:size]
+        prefix, classes = tokens[first], classes[first]
+        often = classes > 1
+        out, many = [prefix[classes == 1]], np.sort(prefix[often])
+        for level in _levels(n, self.share) if len(many) > 1 else ():
             subclass = mix(many) % np.uint64(_subclasses(level, self.share))
             order = np.argsort(subclass, kind="stable")
             members, own = many[order], subclass[order]
@@ -76,12 +69,6 @@ class Prefixes:
         return np.concatenate(out)
 
 
-def _sketch(tokens: np.ndarray) -> np.ndarray:
-    """For 256 bits, whether an odd number of tokens falls on each: two sets differ in as many tokens at least as in bits."""
-    odd = np.bincount((tokens >> np.uint64(56)).astype(np.int64), minlength=256) & 1
-    return np.packbits(odd.astype(np.uint8)).view(np.int64)
-
-
 def _map_sets(rows: DataFrame, words: int, schema: str, emit) -> DataFrame:
     """Per slice of documents ``emit(ids, sets)`` gives arrays for the columns of ``schema``."""
     names = [c.split()[0] for c in schema.split(", ")]
@@ -98,14 +85,6 @@ def _signed(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
 
 
-def _could_match(a: str, b: str, percent: int) -> Column:
-    """False only where sizes or sketches prove that two sets are not similar enough."""
-    apart = sum((F.bit_count(F.col(f"{a}.s{i}").bitwiseXOR(F.col(f"{b}.s{i}"))) for i in range(SKETCH_WORDS)), F.lit(0))
-    both = F.col(f"{a}.n") + F.col(f"{b}.n")
-    return ((F.least(f"{a}.n", f"{b}.n") * 100 >= F.greatest(f"{a}.n", f"{b}.n") * percent)
-            & ((both - apart) * 100 >= (both + apart) * percent))
-
-
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, by exact counts."""
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
@@ -160,62 +139,36 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
                   .select(F.col("first").alias("a"), F.col("id").alias("b")))
     single = rows.where("id IS NOT NULL")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-
-    def counted(ids, sets):
-        keys, counts = np.unique(_signed(sets), return_counts=True)
-        return keys[counts > 1], counts[counts > 1]
-
-    often = _map_sets(single, words, "token long, n long", counted).groupBy("token").agg(F.sum("n").alias("n"))
-    common = often.where(F.col("n") > max(FREQUENT, total * COMMON_SHARE)).select("token").toArrow()
-    order = Prefixes(percent, np.sort(common.column("token").to_numpy().view(np.uint64)))
-    order = spark.sparkContext.broadcast(order)
-    prefix = _map_sets(single, words, "token long, n long", lambda ids, sets: np.unique(
-        _signed([order.value.of(s) for s in sets]), return_counts=True))
-    prefix = stored(prefix.groupBy("token").agg(F.sum("n").alias("n")).where("n > 1"))
-    repeated = spark.sparkContext.broadcast(bitmap_of(prefix, "token"))
-    frequent = spark.sparkContext.broadcast(bitmap_of(prefix.where(F.col("n") > FREQUENT), "token"))
+    order = spark.sparkContext.broadcast(Prefixes(percent, measure_rarity(single, words, total)))
 
     def indexed(ids, sets):
-        keys = [order.value.keys(s, repeated.value, frequent.value) for s in sets]
+        keys = [order.value.keys(s) for s in sets]
         owners = np.repeat(np.arange(len(sets)), [len(k) for k in keys])
-        sketches = np.array([_sketch(s) for s in sets]).reshape(-1, SKETCH_WORDS)
-        return (_signed(keys), ids[owners], np.array([len(s) for s in sets], dtype=np.int64)[owners], *sketches[owners].T.copy())
+        return _signed(keys), ids[owners], np.array([len(s) for s in sets], dtype=np.int64)[owners]
 
-    sketch = ", ".join(f"s{i} long" for i in range(SKETCH_WORDS))
-    entries = _map_sets(single, words, f"key long, id long, n long, {sketch}", indexed)
+    entries = _map_sets(single, words, "key long, id long, n long", indexed)
     entries = stored(entries.join(same.select(F.col("b").alias("id")).distinct(), "id", "left_anti"))
-    buckets = stored(entries.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1"))
-
-    few = entries.join(buckets.where(F.col("docs") <= FREQUENT).select("key"), "key", "left_semi")
-    many = stored(entries.join(buckets.where(F.col("docs") > FREQUENT).select("key"), "key", "left_semi"))
-    pairs = _pairs(few.alias("x"), few.alias("y"), F.col("x.id") < F.col("y.id"), percent)
-    # In a large bucket, those with most keys are the likeliest centres; a few of them get all links.
-    weight = many.groupBy("id").agg(F.count("*").alias("keys"), F.min("key").alias("key"), F.max("key").alias("other"))
-    own = many.select("id", "n", *[f"s{i}" for i in range(SKETCH_WORDS)]).distinct().join(weight, "id")
-    spread = own.withColumn("key", F.explode(F.array("key", "other"))).drop("other")
-    hubs = (spread.groupBy("key", F.pmod(F.xxhash64("id"), F.lit(HUBS)).alias("salt"))
-            .agg(F.max(F.struct("keys", "id", "n", *[f"s{i}" for i in range(SKETCH_WORDS)])).alias("hub")).select("key", "hub.*"))
-    to_hubs = _pairs(spread.alias("x"), hubs.alias("y"), F.col("x.id") != F.col("y.id"), percent)
-
-    def sets_of(pairs: DataFrame) -> DataFrame:
-        # Not stored: both sides of a pair read the same shuffled sets.
-        likely = spark.sparkContext.broadcast(bitmap_of(pairs.select(F.explode(F.array("a", "b")).alias("id")), "id"))
-
-        def chosen(ids, sets):
-            keep = np.flatnonzero(passes(likely.value, ids.astype(np.int64).view(np.uint64)))
-            return ids[keep], pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))
-
-        return _map_sets(single, words, "id long, tokens array<long>", chosen).dropDuplicates(["id"])
-
-    first = stored(pairs.union(to_hubs).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct())
-    links = stored(_links(first, sets_of(first), percent))
-    ids = many.select("id").distinct()
-    if many.head(1):
-        grouped = many.join(components(ids, links), "id")
-        mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-        rest = stored(grouped.join(mixed.select("key"), "key", "left_semi"))
-        left = stored(_pairs(rest.alias("x"), rest.alias("y"), F.col("x.component") < F.col("y.component"), percent).distinct())
-        links = links.union(_links(left, sets_of(left), percent))
+    order.unpersist()
+    buckets = entries.groupBy("key").agg(F.count("*").alias("docs")).where("docs > 1")
+    entries = stored(entries.join(buckets, "key"))
+    likely = spark.sparkContext.broadcast(bitmap_of(entries, "id"))
+
+    def chosen(ids, sets):
+        keep = np.flatnonzero(passes(likely.value, ids.astype(np.int64).view(np.uint64)))
+        return ids[keep], pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))
+
+    candidates = stored(_map_sets(single, words, "id long, tokens array<long>", chosen)
+                        .join(entries.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
+    likely.unpersist()
+
+    few, many = entries.where(F.col("docs") <= FREQUENT), entries.where(F.col("docs") > FREQUENT)
+    links = stored(_links(_pairs(few, few, F.col("x.id") < F.col("y.id"), percent), candidates, percent))
+    ids = entries.select("id").distinct()
+    for _ in range(HUB_ROUNDS):
+        grouped = _still_apart(many, components(ids, links))
+        links = stored(links.union(_links(_pairs(*_hubs(grouped), F.col("x.component") != F.col("y.component"), percent), candidates, percent)))
+    rest = stored(_still_apart(many, components(ids, links)))
+    links = links.union(_links(_pairs(rest, rest, F.col("x.component") < F.col("y.component"), percent), candidates, percent))
     known = sizes.where(F.col("id") != NO_ID).select("id").distinct()
     groups = components(known, links.union(same))
     return (sizes.join(groups, "id", "left")
@@ -223,7 +176,27 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
                     F.col("component").alias("component_id")))
 
 
+def _still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
+    """Entries under keys whose documents are in different groups, with their ``component``."""
+    grouped = entries.join(groups, "id")
+    mixed = grouped.groupBy("key").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
+    return grouped.join(mixed.select("key"), "key", "left_semi")
+
+
+def _hubs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Two entries of each document, and for each key a few documents that all others are compared with.
+
+    Those with most keys are the likeliest centres; each stands for a share of the key's groups.
+    """
+    own = entries.groupBy("id", "n", "component").agg(F.count("*").alias("keys"), F.min("key").alias("key"), F.max("key").alias("other"))
+    spread = stored(own.withColumn("key", F.explode(F.array_distinct(F.array("key", "other")))).drop("other"))
+    hubs = (spread.groupBy("key", F.pmod(F.xxhash64("component"), F.lit(HUBS)).alias("salt"))
+            .agg(F.max(F.struct("keys", "id", "n", "component")).alias("hub")).select("key", "hub.*"))
+    return spread, hubs
+
+
 def _pairs(x: DataFrame, y: DataFrame, different: Column, percent: int) -> DataFrame:
-    """Pairs ``a``, ``b`` of documents under one key that could match."""
-    joined = x.join(y, (F.col("x.key") == F.col("y.key")) & different & _could_match("x", "y", percent))
-    return joined.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"))
+    """Distinct pairs ``a`` < ``b`` of documents under one key whose sizes allow a match."""
+    alike = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    joined = x.alias("x").join(y.alias("y"), (F.col("x.key") == F.col("y.key")) & different & alike)
+    return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
