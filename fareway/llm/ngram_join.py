@@ -7,9 +7,11 @@ itself; frequent ones are dealt into subclasses, and only pairs from the same
 subclass are keys. A prefix is long enough that one of its keys must be shared,
 however the allowed differences fall.
 
-Documents that share a key are compared exactly. Groups of copies can be very
-large, so a key with many documents first links all to a few of them. Then only
-documents that are still in different groups are compared with each other.
+Documents that share a key are compared by short sketches of their sets, which
+prove most of the unlike ones apart, and then exactly. Groups of copies can be
+very large, so a key with many documents first links each to the nearest of a
+few. Then only documents that are still in different groups are compared with
+each other.
 """
 
 from __future__ import annotations
@@ -26,8 +28,11 @@ from fareway.llm.rarity import FREQUENT, Rarity, measure_rarity
 from fareway.llm.stored import stored
 from fareway.llm.words import mix, shingle_sets, slices, words_of
 
-HUBS = 6
+HUBS = 32
 HUB_ROUNDS = 2
+NEAREST = 3  # hubs that a document is compared with exactly
+SKETCH_WORDS = 8
+SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 NO_ID = -(1 << 63)
 
 
@@ -85,11 +90,24 @@ def _signed(arrays: list[np.ndarray]) -> np.ndarray:
     return np.concatenate([*arrays, np.zeros(0, np.uint64)]).view(np.int64)
 
 
+def _sketch(tokens: np.ndarray) -> np.ndarray:
+    """For each bit, whether an odd number of tokens falls on it: two sets differ in as many tokens at least as in bits."""
+    odd = np.bincount((tokens >> np.uint64(55)).astype(np.int64), minlength=SKETCH_WORDS * 64) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
+def _nearest(pairs: DataFrame) -> DataFrame:
+    """For each ``a`` the pairs with the few ``b`` that differ least."""
+    near = F.slice(F.sort_array(F.collect_list(F.struct("apart", "b"))), 1, NEAREST)
+    return pairs.groupBy("a").agg(near.alias("near")).select("a", F.explode("near").alias("near")).select("a", F.col("near.b").alias("b"))
+
+
 def _links(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     """The pairs (``a``, ``b``) whose sets are similar enough, by exact counts."""
     common = F.size(F.array_intersect("x.tokens", "y.tokens"))
     union = F.size("x.tokens") + F.size("y.tokens") - common
-    return (pairs.join(sets.alias("x"), F.col("a") == F.col("x.id")).join(sets.alias("y"), F.col("b") == F.col("y.id"))
+    tokens = sets.select("id", "tokens")
+    return (pairs.join(tokens.alias("x"), F.col("a") == F.col("x.id")).join(tokens.alias("y"), F.col("b") == F.col("y.id"))
             .where(common * 100 >= union * percent).select("a", "b"))
 
 
@@ -139,7 +157,11 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
                   .select(F.col("first").alias("a"), F.col("id").alias("b")))
     single = rows.where("id IS NOT NULL")
     total = sizes.agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
-    order = spark.sparkContext.broadcast(Prefixes(percent, measure_rarity(single, words, total)))
+
+    def tokens_of(texts: pa.Array) -> np.ndarray:
+        return np.concatenate([*shingle_sets(words_of(texts, lower=True), words), np.zeros(0, np.uint64)])
+
+    order = spark.sparkContext.broadcast(Prefixes(percent, measure_rarity(single, tokens_of, total)))
 
     def indexed(ids, sets):
         keys = [order.value.keys(s) for s in sets]
@@ -155,18 +177,23 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
 
     def chosen(ids, sets):
         keep = np.flatnonzero(passes(likely.value, ids.astype(np.int64).view(np.uint64)))
-        return ids[keep], pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64()))
+        sketches = np.array([_sketch(sets[i]) for i in keep], dtype=np.int64).reshape(-1, SKETCH_WORDS)
+        return (ids[keep], np.array([len(sets[i]) for i in keep], dtype=np.int64), *sketches.T.copy(),
+                pa.array([sets[i].view(np.int64) for i in keep], pa.list_(pa.int64())))
 
-    candidates = stored(_map_sets(single, words, "id long, tokens array<long>", chosen)
+    sketch = ", ".join(f"{s} long" for s in SKETCH)
+    candidates = stored(_map_sets(single, words, f"id long, n long, {sketch}, tokens array<long>", chosen)
                         .join(entries.select("id").distinct(), "id", "left_semi").dropDuplicates(["id"]))
     likely.unpersist()
 
+    entries = stored(entries.join(candidates.select("id", *SKETCH), "id"))
     few, many = entries.where(F.col("docs") <= FREQUENT), entries.where(F.col("docs") > FREQUENT)
     links = stored(_links(_pairs(few, few, F.col("x.id") < F.col("y.id"), percent), candidates, percent))
     ids = entries.select("id").distinct()
     for _ in range(HUB_ROUNDS):
         grouped = _still_apart(many, components(ids, links))
-        links = stored(links.union(_links(_pairs(*_hubs(grouped), F.col("x.component") != F.col("y.component"), percent), candidates, percent)))
+        to_hubs = _pairs(*_hubs(grouped), F.col("x.component") != F.col("y.component"), percent)
+        links = stored(links.union(_links(_nearest(to_hubs), candidates, percent)))
     rest = stored(_still_apart(many, components(ids, links)))
     links = links.union(_links(_pairs(rest, rest, F.col("x.component") < F.col("y.component"), percent), candidates, percent))
     known = sizes.where(F.col("id") != NO_ID).select("id").distinct()
@@ -188,15 +215,18 @@ def _hubs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Those with most keys are the likeliest centres; each stands for a share of the key's groups.
     """
-    own = entries.groupBy("id", "n", "component").agg(F.count("*").alias("keys"), F.min("key").alias("key"), F.max("key").alias("other"))
+    own = entries.groupBy("id", "n", "component", *SKETCH).agg(F.count("*").alias("keys"), F.min("key").alias("key"), F.max("key").alias("other"))
     spread = stored(own.withColumn("key", F.explode(F.array_distinct(F.array("key", "other")))).drop("other"))
     hubs = (spread.groupBy("key", F.pmod(F.xxhash64("component"), F.lit(HUBS)).alias("salt"))
-            .agg(F.max(F.struct("keys", "id", "n", "component")).alias("hub")).select("key", "hub.*"))
+            .agg(F.max(F.struct("keys", "id", "n", "component", *SKETCH)).alias("hub")).select("key", "hub.*"))
     return spread, hubs
 
 
 def _pairs(x: DataFrame, y: DataFrame, different: Column, percent: int) -> DataFrame:
-    """Distinct pairs ``a`` < ``b`` of documents under one key whose sizes allow a match."""
-    alike = F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent
+    """Distinct pairs ``a``, ``b`` under one key whose sizes and sketches allow a match, and ``apart``, the bits that differ."""
+    apart = sum((F.bit_count(F.col(f"x.{s}").bitwiseXOR(F.col(f"y.{s}"))) for s in SKETCH), F.lit(0))
+    both = F.col("x.n") + F.col("y.n")
+    alike = ((F.least("x.n", "y.n") * 100 >= F.greatest("x.n", "y.n") * percent)
+             & ((both - apart) * 100 >= (both + apart) * percent))
     joined = x.alias("x").join(y.alias("y"), (F.col("x.key") == F.col("y.key")) & different & alike)
-    return joined.select(F.least("x.id", "y.id").alias("a"), F.greatest("x.id", "y.id").alias("b")).distinct()
+    return joined.select(F.col("x.id").alias("a"), F.col("y.id").alias("b"), apart.alias("apart")).distinct()

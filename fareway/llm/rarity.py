@@ -1,4 +1,4 @@
-"""How many documents have a token, for all tokens of a corpus, in bounded memory.
+"""How often each token of a corpus occurs, roughly, in bounded memory.
 
 Sending every token through a shuffle would cost more than the texts themselves.
 Only rough classes are needed, so tokens are cut to a few bits more than it takes
@@ -11,16 +11,16 @@ share a slot with a more frequent one and then counts as that.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
-from fareway.llm.words import shingle_sets, slices, words_of
+from fareway.llm.words import slices
 
-FREQUENT = 8  # a token of more documents is frequent
+FREQUENT = 8  # a token that occurs more often is frequent
 MOST_BITS = 30
 SPARE_BITS = 6  # more bits of a token that are sent than its slot has
 TOKENS_AT_ONCE = 1 << 21
@@ -29,14 +29,14 @@ TOKENS_PER_RANGE = 1 << 22
 
 @dataclass
 class Rarity:
-    """``repeated`` has one bit per slot; ``levels`` has one byte for each 64 slots' worth of tokens."""
+    """``repeated`` has ``2 ** bits`` slots of a bit each; ``levels`` has 64 times fewer, of a byte each."""
 
     bits: int
     repeated: np.ndarray
     levels: np.ndarray
 
     def classes(self, tokens: np.ndarray) -> np.ndarray:
-        """0 for tokens of one document, 1 for rare ones, and above that the rounded logarithm of their number of documents."""
+        """0 for tokens that occur once, 1 for rare ones, and above that the rounded logarithm of their number."""
         slots = (tokens >> np.uint64(64 - self.bits)).astype(np.int64)
         repeated = self.repeated[slots >> 3] >> (slots & 7).astype(np.uint8) & 1
         levels = self.levels[(tokens >> np.uint64(64 - self.bits - SPARE_BITS)).astype(np.int64) & (len(self.levels) - 1)]
@@ -54,8 +54,8 @@ def _unpacked(packed: bytes, n: int) -> np.ndarray:
     return sum(plane.astype(np.uint64) << np.uint64(8 * i) for i, plane in enumerate(planes))
 
 
-def measure_rarity(rows: DataFrame, words: int, total: int) -> Rarity:
-    """Classes of all ``words``-grams in the ``text`` of ``rows``, which has about ``total`` of them, counted once per text."""
+def measure_rarity(rows: DataFrame, tokens_of: Callable[[pa.Array], np.ndarray], total: int) -> Rarity:
+    """Classes of the tokens that ``tokens_of`` finds in the ``text`` of ``rows``, about ``total`` in all: 64-bit hashes, repeats included."""
     bits = min(MOST_BITS, max(12, int(total).bit_length()))
     ranges = max(0, (int(total) // TOKENS_PER_RANGE).bit_length())
     sent = bits + SPARE_BITS
@@ -63,8 +63,8 @@ def measure_rarity(rows: DataFrame, words: int, total: int) -> Rarity:
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, size = [], 0
         for batch in slices(batches, "text"):
-            sets = shingle_sets(words_of(batch.column("text"), lower=True), words)
-            held, size = held + sets, size + sum(map(len, sets))
+            held.append(tokens_of(batch.column("text")))
+            size += len(held[-1])
             if size >= TOKENS_AT_ONCE:
                 yield passed_on(held)
                 held, size = [], 0

@@ -10,7 +10,7 @@ repeated passage is lost between them.
 Most windows occur once. To keep them out of the shuffle, each window is
 represented by its smallest run of a few words: equal windows have equal
 smallest runs. Only windows whose smallest run occurs twice or more in the
-corpus are indexed; a filter of fixed size tells which.
+corpus are indexed.
 """
 
 from __future__ import annotations
@@ -22,10 +22,11 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.bitmaps import bitmap_of, passes
+from fareway.llm.rarity import measure_rarity
 from fareway.llm.words import Words, runs_of, slices, words_of
 
 ANCHOR_WORDS = 6
+BYTES_PER_SLOT = 8  # about four slots for each anchor
 
 
 def _sliding(values: np.ndarray, size: int, pick) -> np.ndarray:
@@ -60,21 +61,15 @@ def window_anchors(words: Words, window: int) -> tuple[np.ndarray, np.ndarray, n
 
 def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """Per document (``id``, ``text_hash``) its windows that stand earlier: lists of ``start`` and ``source``."""
-    def anchored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "text"):
-            found = window_anchors(words_of(batch.column("text")), window)[3]
-            keys, counts = np.unique(found, return_counts=True)
-            yield pa.RecordBatch.from_arrays([pa.array(keys.view(np.int64)), pa.array(counts)], ["anchor", "n"])
-
-    anchors = rows.select("text").mapInArrow(anchored, "anchor long, n long")
+    size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shared = rows.sparkSession.sparkContext.broadcast(
-        bitmap_of(anchors.groupBy("anchor").agg(F.sum("n").alias("n")).where("n > 1"), "anchor"))
+        measure_rarity(rows, lambda texts: window_anchors(words_of(texts), window)[3], size // BYTES_PER_SLOT))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             hashes, starts, anchors, _ = window_anchors(words, window)
-            likely = passes(shared.value, anchors)
+            likely = shared.value.classes(anchors) > 0
             hashes, starts = hashes[likely], starts[likely]
             owners = np.searchsorted(words.bounds, starts, side="right") - 1
             # Within one document the first of equal windows is known at once.
