@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fareway.llm.rarity import measure_rarity
-from fareway.llm.words import Words, runs_of, slices, words_of
+from fareway.llm.words import Words, mix, runs_of, slices, words_of
 
 ANCHOR_WORDS = 6
 BYTES_PER_SLOT = 8  # about four slots for each anchor
@@ -63,13 +63,13 @@ def repeated_windows(rows: DataFrame, window: int) -> DataFrame:
     """Per document (``id``, ``text_hash``) its windows that stand earlier: lists of ``start`` and ``source``."""
     size = rows.agg(F.coalesce(F.sum(F.octet_length("text")), F.lit(0))).first()[0]
     shared = rows.sparkSession.sparkContext.broadcast(
-        measure_rarity(rows, lambda texts: window_anchors(words_of(texts), window)[3], size // BYTES_PER_SLOT))
+        measure_rarity(rows, lambda texts: mix(window_anchors(words_of(texts), window)[3]), size // BYTES_PER_SLOT))
 
     def indexed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
             words = words_of(batch.column("text"))
             hashes, starts, anchors, _ = window_anchors(words, window)
-            likely = shared.value.classes(anchors) > 0
+            likely = shared.value.classes(mix(anchors)) > 0  # anchors are small hashes; mixed, they spread over all slots
             hashes, starts = hashes[likely], starts[likely]
             owners = np.searchsorted(words.bounds, starts, side="right") - 1
             # Within one document the first of equal windows is known at once.
