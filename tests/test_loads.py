@@ -211,6 +211,15 @@ def test_replacing_a_table_keeps_earlier_versions(spark, scratch):
     assert len(committed_children(spark, target, "v")) == 2
 
 
+def test_a_table_can_be_replaced_by_an_empty_one(spark, scratch):
+    from fareway.sinks.tables import read_current, replace_empty, replace_table
+
+    rows = spark.createDataFrame([(1, "a")], "x int, y string")
+    replace_table(rows, f"{scratch}/t")
+    replace_empty(rows, f"{scratch}/t")
+    assert read_current(spark, f"{scratch}/t").schema == rows.schema and read_current(spark, f"{scratch}/t").count() == 0
+
+
 def test_month_range_crosses_years():
     assert loads.month_range("2020-11", "2021-02") == [(2020, 11), (2020, 12), (2021, 1), (2021, 2)]
     assert loads.month_range("2021-03", "2021-03") == [(2021, 3)]

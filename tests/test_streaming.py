@@ -108,14 +108,15 @@ def test_hourly_and_daily_streams_equal_batch(spark, scratch, small):
 
 
 def test_row_quarantine_splits_every_row(spark, scratch):
-    rows = [yellow_row(), yellow_row(passengers="1.0"), yellow_row(pickup="2021-02-30 10:00:00"), yellow_row(fare="")]
+    rows = [yellow_row(), yellow_row(passengers="1.0"), yellow_row(pickup="2021-02-30 10:00:00"), yellow_row(fare=""),
+            yellow_row(flag="two\nlines")]
     land(f"{scratch}/landing", "yellow_tripdata_2021-01.csv", YELLOW_HEADER, rows, 1_600_000_000)
     bad = streams.stream_row_quarantine(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck")
     got = sorted(tuple(r["bad_columns"]) for r in bad.collect())
     assert got == [("fare_amount",), ("passenger_count",), ("tpep_pickup_datetime",)]
     from fareway.streaming.arrivals import read_batches
     clean = read_batches(spark, f"{scratch}/clean", "source_file string, passenger_count int")
-    assert clean.count() == 1
+    assert clean.count() == 2
     assert dict(clean.dtypes)["passenger_count"] == "int"
 
 
