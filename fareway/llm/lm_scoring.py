@@ -3,316 +3,333 @@
 A text is coded byte by byte and each byte bit by bit. Several predictors give
 the chance of the next bit, each from what followed a hashed context: the last
 0 to 5 bytes of the word. A gated mixer adds their log odds with weights picked
-by how well the longest context is known, and learns those weights online, bit
-after bit. A last table refines the mixed chance from experience. The sum of
-the bits' log chances is the probability of the text.
-
-The contexts stay within a word, so a word always has the same score. Spark
-counts the distinct words of the corpus, the tables are filled from those
-counts, and a task scores each word only once. Each order's table is sized by
-the contexts that the corpus has, so they seldom share a slot.
+by how well the longest context is known, and learns those weights online, some
+bytes at a time. A last table refines the mixed chance from experience. The sum
+of the bits' log chances is the probability of the text.
+
+The contexts stay within a word, so a word always has the same score, and a
+byte's score depends on that byte and the five before it: a gram. Spark counts
+the distinct words of the corpus and deals their grams to parts by the last
+three bytes of context. A part thus holds whatever its longer contexts need and
+learns its own weights from all its grams. What was seen after shorter contexts,
+at most 2**24 counts whatever the corpus, is sent to all parts. The number of
+parts follows the corpus, so no task or driver holds the model.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.storagelevel import StorageLevel
 
+from fareway.llm.stored import stored
 from fareway.llm.words import WHITE_SPACE, mix, slices, utf8_buffer, words_of
 
 ORDERS = 6
-SLOTS_PER_CONTEXT = 8  # for each context and next byte, one slot per bit
-LEAST_BITS = 8
-WORDS_AT_ONCE = 1 << 15  # bounds a task's memory
+SHORT_ORDERS = 3  # contexts of 0 to 2 bytes are counted for all parts together
 GATES = 8
 STEPS = 32  # of the refining table
+LEARNED_AT_ONCE = 2048
+RATE = 2.0
+FORGET = 0.95
+WORDS_PER_CHUNK = 1 << 17
+GRAMS_PER_PART = 1 << 20
 SLICE_BYTES = 4 << 20
 WORD_END = 32
 A_TO_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
 
 
-def _byte_contexts(words: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    """For each byte, with the words' ends: the keys of its contexts (one row per order) and the byte itself."""
-    lengths = np.array([len(w) + 1 for w in words])
-    codes = A_TO_LOWER[np.frombuffer(b" ".join([*words, b""]), dtype=np.uint8)].astype(np.uint32)
-    place = np.arange(len(codes)) - np.repeat(np.cumsum(lengths) - lengths, lengths)
-    keys = np.zeros((ORDERS, len(codes)), dtype=np.uint32)
-    so_far = np.zeros(len(codes), dtype=np.uint32)
-    for order in range(ORDERS):
-        keys[order] = so_far * np.uint32(ORDERS) + np.uint32(order)
-        back = np.zeros(len(codes), dtype=np.uint32)
-        back[order + 1:] = codes[:max(0, len(codes) - order - 1)]
-        back[place < order + 1] = 1
-        so_far = (so_far + back + np.uint32(1)) * np.uint32(0x2C1B3C6D)
-        so_far ^= so_far >> np.uint32(15)
-    return keys, codes
-
-
-def _hashed(keys: np.ndarray, node: np.ndarray) -> np.ndarray:
-    out = (keys + node * np.uint32(0x9E3779B1)) * np.uint32(0x85EBCA6B)
-    out ^= out >> np.uint32(13)
-    return out * np.uint32(0xC2B2AE35)
-
-
-def _contexts(words: list[bytes], table_bits: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For each of a byte's 8 bits: the slots of all contexts (one row per order) and the bits themselves.
-
-    The orders' tables, of ``2 ** table_bits`` slots each, lie end to end.
-    """
-    keys, codes = _byte_contexts(words)
-    shifts = (32 - table_bits).astype(np.uint32)[:, None]
-    begins = (np.cumsum(1 << table_bits) - (1 << table_bits)).astype(np.uint32)[:, None]
-    node = np.ones(len(codes), dtype=np.uint32)
-    for shift in range(7, -1, -1):
-        bits = (codes >> np.uint32(shift)) & np.uint32(1)
-        yield (_hashed(keys, node) >> shifts) + begins, bits.astype(np.float32)
-        node = node * np.uint32(2) + bits
-
-
-def _odds(ones: np.ndarray, all_: np.ndarray) -> np.ndarray:
-    return np.log((ones + 0.2) / (all_ - ones + 0.2)).astype(np.float32)
-
-
-def _gate(seen: np.ndarray) -> np.ndarray:
-    return np.minimum(np.log2(seen + 1) / 2, GATES - 1).astype(np.uint8)
-
-
-@dataclass
-class BitMixer:
-    """``odds`` and ``gates``: per slot the log odds of a one, and how well it is known."""
-
-    table_bits: np.ndarray
-    odds: np.ndarray
-    gates: np.ndarray
-    weights: np.ndarray
-    refined: np.ndarray
-    separators: np.ndarray
-
-    def word_scores(self, words: list[bytes]) -> np.ndarray:
-        """Log10 chance of each word with its end."""
-        if len(words) > WORDS_AT_ONCE:
-            return np.concatenate([self.word_scores(words[i:i + WORDS_AT_ONCE]) for i in range(0, len(words), WORDS_AT_ONCE)])
-        if not words:
-            return np.zeros(0)
-        total = None
-        for slots, bits in _contexts(words, self.table_bits):
-            gate = self.gates[slots[-1]]
-            mixed = sum(self.weights[order][gate] * self.odds[slots[order]] for order in range(ORDERS))
-            chance = self.refined[gate, np.clip(mixed * 2 + STEPS / 2, 0, STEPS - 1).astype(np.int64)]
-            chance = (chance + 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))) / 2
-            logs = np.log10(np.where(bits > 0, chance, 1 - chance))
-            total = logs if total is None else total + logs
-        starts = np.cumsum([0] + [len(w) + 1 for w in words[:-1]])
-        return np.add.reduceat(total.astype(np.float64), starts)
-
-
-def _word_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, list[bytes], np.ndarray, object]:
-    """Distinct words of some texts: hashes, an occurrence of each, bytes, counts; and all words."""
+def _word_counts(texts: pa.Array, weights: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Distinct words of some texts: hashes, an occurrence of each, and counts with each text's weight."""
     words = words_of(texts, lower=True)
-    keys, first, inverse, counts = np.unique(words.hashes, return_index=True, return_inverse=True, return_counts=True)
-    return keys, first, inverse, counts, words
-
-
-def _bytes(texts: pa.Array, words, which: np.ndarray) -> list[bytes]:
+    keys, first, inverse = np.unique(words.hashes, return_index=True, return_inverse=True)
+    counts = np.bincount(inverse, weights[words.owners()], len(keys)).astype(np.int64)
     raw = A_TO_LOWER[utf8_buffer(texts)[0]].tobytes()
-    return [raw[a:b] for a, b in zip(words.starts[which].tolist(), words.ends[which].tolist())]
+    return keys, [raw[a:b] for a, b in zip(words.starts[first].tolist(), words.ends[first].tolist())], counts
 
 
-def vocabulary(docs: DataFrame, text: str = "text") -> DataFrame:
-    """Words of all texts with their ``hash`` and ``count``; white space characters stand for themselves."""
+def vocabulary(docs: DataFrame, learn: Column, text: str = "text") -> DataFrame:
+    """Words of all texts with their ``hash`` and their ``count`` in rows where ``learn`` holds.
+
+    White space characters stand for themselves, with hash 0.
+    """
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text", SLICE_BYTES):
-            texts = batch.column("text")
-            keys, first, _, counts, words = _word_counts(texts)
-            spaces = np.bincount(utf8_buffer(texts)[0], minlength=256)[list(WHITE_SPACE)]
+            texts, weights = batch.column("text"), batch.column("learn").to_numpy(zero_copy_only=False).astype(np.float64)
+            keys, found, counts = _word_counts(texts, weights)
+            raw, at = utf8_buffer(texts)
+            spaces = np.bincount(raw, np.repeat(weights, np.diff(at)), 256)[list(WHITE_SPACE)].astype(np.int64)
             yield pa.RecordBatch.from_arrays(
                 [pa.array(np.concatenate([keys.view(np.int64), np.zeros(len(spaces), np.int64)])),
-                 pa.array(_bytes(texts, words, first) + [bytes([c]) for c in WHITE_SPACE], pa.binary()),
+                 pa.array(found + [bytes([c]) for c in WHITE_SPACE], pa.binary()),
                  pa.array(np.concatenate([counts, spaces]))], ["hash", "word", "count"])
 
-    return (docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"))
+    return (docs.select(F.coalesce(F.col(text), F.lit("")).alias("text"), F.coalesce(learn, F.lit(False)).alias("learn"))
             .mapInArrow(counted, "hash long, word binary, count long")
-            .groupBy("hash", "word").agg(F.sum("count").alias("count")).where("count > 0"))
+            .groupBy("hash", "word").agg(F.sum("count").alias("count")))
+
+
+def _packed(words: DataFrame) -> DataFrame:
+    """The words in chunks of many: ``letters`` are their bytes, each word with its end."""
+    def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, held = TaskContext.get().partitionId() << 32, []
+
+        def row() -> pa.RecordBatch:
+            table = pa.Table.from_batches(held)
+            letters = b" ".join([*table.column("word").to_pylist(), b""])
+            return pa.RecordBatch.from_arrays(
+                [pa.array([chunk]), pa.array([table.column("hash").to_numpy().tobytes()]),
+                 pa.array([table.column("count").to_numpy().tobytes()]), pa.array([letters])],
+                ["chunk", "hashes", "counts", "letters"])
+
+        for batch in batches:
+            held.append(batch)
+            if sum(map(len, held)) >= WORDS_PER_CHUNK:
+                yield row()
+                chunk, held = chunk + 1, []
+        if sum(map(len, held)):
+            yield row()
+
+    return words.mapInArrow(pack, "chunk long, hashes binary, counts binary, letters binary")
+
+
+def _grams(letters: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """For each byte, itself in the lowest 8 bits and the bytes before it above; and where each word begins."""
+    codes = np.frombuffer(letters, dtype=np.uint8).astype(np.uint64)
+    ends = np.flatnonzero(codes == WORD_END)
+    starts = np.concatenate([[0], ends[:-1] + 1])
+    place = np.arange(len(codes)) - np.repeat(starts, ends + 1 - starts)
+    grams = codes.copy()
+    for back in range(1, ORDERS):
+        before = np.ones(len(codes), dtype=np.uint64)  # 1 stands for what lies before the word
+        before[back:] = np.where(place[back:] >= back, codes[:-back], 1)
+        grams |= before << np.uint64(8 * back)
+    return grams, starts
+
+
+def _dealt(grams: np.ndarray, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
+    """The distinct grams by part, the place of each gram among them, and the parts with their bounds."""
+    found, inverse = np.unique(grams, return_inverse=True)
+    part = (mix((found >> np.uint64(8)) & np.uint64(0xFFFFFF)) % np.uint64(parts)).astype(np.int64)
+    order = np.argsort(part, kind="stable")
+    rank = np.empty(len(order), np.int64)
+    rank[order] = np.arange(len(order))
+    met, begins = np.unique(part[order], return_index=True)
+    return found[order], rank[inverse], met, np.append(begins, len(order))
+
+
+def _odds(ones: np.ndarray, seen: np.ndarray) -> np.ndarray:
+    return np.log((ones + 0.2) / (seen - ones + 0.2)).astype(np.float32)
 
 
-def count_contexts(words: DataFrame) -> np.ndarray:
-    """Per order, about how many different contexts with their next byte the words have."""
-    def met(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in slices(batches, "word", WORDS_AT_ONCE * 8):
-            keys, codes = _byte_contexts(batch.column("word").to_pylist())
-            for order in range(ORDERS):
-                found = np.unique(_hashed(keys[order], codes))
-                yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), order, np.int32)), pa.array(found.astype(np.int64))],
-                                                 ["order", "context"])
+def _gate(seen: np.ndarray) -> np.ndarray:
+    return np.minimum(np.log2(seen + 1) / 2, GATES - 1).astype(np.int64)
 
-    rows = (words.select("word").mapInArrow(met, "order int, context long")
-            .groupBy("order").agg(F.approx_count_distinct("context").alias("n")).collect())
-    counts = np.zeros(ORDERS, dtype=np.int64)
-    for row in rows:
-        counts[row["order"]] = row["n"]
-    return counts
 
+def _chance(mixed: np.ndarray) -> np.ndarray:
+    return 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
 
-def train_bit_mixer(words: DataFrame, share: float = 0.02, least: int = 20000, rows_per_task: int = 1 << 20,
-                    rate: float = 0.02) -> BitMixer:
-    """Fill the tables from a ``vocabulary``, then learn the weights from a ``share`` of its words, about ``least`` at least.
 
-    While a sampled word is learned from, one occurrence of it is taken out of
-    the counts, so that the weights suit words that the tables don't know.
-    """
-    known = words.where(F.col("hash") != 0)
-    n = known.count()
-    slots_wanted = np.maximum(count_contexts(known) * SLOTS_PER_CONTEXT, 1 << LEAST_BITS)
-    table_bits = np.minimum(np.ceil(np.log2(slots_wanted)), 32).astype(np.int64)
-    size = int((1 << table_bits).sum())
-    chunk = 1 << 18
-
-    def filled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        ones, seen = np.zeros(size), np.zeros(size)
-        for batch in slices(batches, "word", WORDS_AT_ONCE * 8):
-            counts = batch.column("count").to_numpy()
-            listed = batch.column("word").to_pylist()
-            weight = np.repeat(counts, [len(w) + 1 for w in listed]).astype(np.float64)
-            for slots, bits in _contexts(listed, table_bits):
-                one = bits > 0
-                for order in range(ORDERS):
-                    np.add.at(seen, slots[order], weight)
-                    np.add.at(ones, slots[order][one], weight[one])
-        for part in range(0, size, chunk):
-            yield pa.RecordBatch.from_arrays(
-                [pa.array([part // chunk], pa.int32()), pa.array([ones[part:part + chunk].tobytes()]),
-                 pa.array([seen[part:part + chunk].tobytes()])], ["part", "ones", "seen"])
-
-    def summed(table: pa.Table) -> pa.Table:
-        out = {name: sum(np.frombuffer(x.as_py()) for x in table.column(name)) for name in ("ones", "seen")}
-        return pa.table({"part": table.column("part")[:1],
-                         **{k: pa.array([v.astype(np.float32).tobytes()]) for k, v in out.items()}})
-
-    kinds = "part int, ones binary, seen binary"
-    parts = (known.select("word", "count").repartition(max(1, -(-n // rows_per_task))).mapInArrow(filled, kinds)
-             .groupBy("part").applyInArrow(summed, kinds).toArrow().sort_by("part"))
-    ones, seen = (np.concatenate([np.frombuffer(x.as_py(), dtype=np.float32) for x in parts.column(c)] or [np.zeros(size, np.float32)])
-                  for c in ("ones", "seen"))
-
-    weights = np.full((ORDERS, GATES), 0.3, dtype=np.float32)
-    hits = np.tile(1 / (1 + np.exp(-(np.arange(STEPS) + 0.5 - STEPS / 2) / 2)), (GATES, 1))
-    trust = np.full((GATES, STEPS), 50.0)
-    hits *= trust
-    dealt = F.pmod(mix_column("hash"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = known.where(dealt < max(share, least / max(n, 1))).toArrow().sort_by("hash").column("word").to_pylist()
-    for begin in range(0, len(chosen), 50):  # online, a few words at a time
-        for slots, bits in _contexts(chosen[begin:begin + 50], table_bits):
-            inputs = _odds(np.maximum(ones[slots] - bits, 0), np.maximum(seen[slots] - 1, 0))
-            gate = _gate(np.maximum(seen[slots[-1]] - 1, 0))
-            mixed = (weights[:, gate] * inputs).sum(axis=0)
-            error = bits - 1 / (1 + np.exp(-np.clip(mixed, -12, 12)))
-            step = np.clip(mixed * 2 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
-            np.add.at(hits, (gate, step), bits)
-            np.add.at(trust, (gate, step), 1)
-            for order in range(ORDERS):
-                weights[order] += rate * np.bincount(gate, error * inputs[order], GATES) / 8
-    spaces = {r["word"][0]: r["count"] for r in words.where(F.col("hash") == 0).collect()}
-    shares = np.array([spaces.get(c, 0) + 0.5 for c in WHITE_SPACE])
-    separators = np.zeros(256)
-    separators[list(WHITE_SPACE)] = np.log10(shares / shares.sum())
-    return BitMixer(table_bits, _odds(ones, seen), _gate(seen), weights, np.clip(hits / trust, 1e-6, 1 - 1e-6), separators)
+def _step(mixed: np.ndarray) -> np.ndarray:
+    return np.clip(mixed * 2 + STEPS / 2, 0, STEPS - 1).astype(np.int64)
+
+
+def _bit(grams: np.ndarray, place: int) -> np.ndarray:
+    return ((grams >> np.uint64(7 - place)) & np.uint64(1)).astype(np.float64)
+
+
+def _after_context(source: np.ndarray, counts: np.ndarray, grams: np.ndarray, order: int, place: int) -> tuple[np.ndarray, np.ndarray]:
+    """How often a one, and any bit, followed each gram's context of ``order`` bytes and the ``place`` bits before."""
+    size = 1 << int(4 * len(source) + 255).bit_length()
+    mask = np.uint64((1 << 8 * (order + 1)) - 1)
 
+    def slots(of: np.ndarray) -> np.ndarray:
+        return (mix(((of & mask) >> np.uint64(8 - place)) + np.uint64(1)) & np.uint64(size - 1)).astype(np.int64)
 
-def mix_column(name: str):
-    return F.xxhash64(F.col(name))
+    there = slots(source)
+    here = there if source is grams else slots(grams)
+    return np.bincount(there, counts * _bit(source, place), size)[here], np.bincount(there, counts, size)[here]
 
 
-def _frequent(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, int]:
-    """Hashes and counts of the most frequent words, at most ``most``; and the count that all of them reach."""
+def mix_bits(grams: np.ndarray, counts: np.ndarray, short: np.ndarray, short_counts: np.ndarray) -> np.ndarray:
+    """Log10 chance of each gram's last byte after the others.
+
+    ``grams`` are distinct; those with a count are learned from. While a gram is
+    learned from, one occurrence is taken out of the counts, so that the weights
+    suit text that the counts don't know.
+    """
+    learned = np.flatnonzero(counts > 0)
+    learned = learned[np.argsort(mix(grams[learned]))]
+    often = counts[learned]
+    weights = np.full((ORDERS, GATES), 0.3)
+    power = np.full(GATES, 50.0)  # of recent inputs; keeps steps small where a few frequent grams rule
+    total = np.zeros(len(grams))
+    for place in range(8):
+        bits = _bit(grams, place)
+        own = bits[learned]
+        odds = np.empty((ORDERS, len(grams)), np.float32)
+        others = np.empty((ORDERS, len(learned)), np.float32)
+        for order in range(ORDERS):
+            source = (short, short_counts) if order < SHORT_ORDERS else (grams, counts)
+            ones, seen = _after_context(*source, grams, order, place)
+            odds[order] = _odds(ones, seen)
+            others[order] = _odds(np.maximum(ones[learned] - own, 0), np.maximum(seen[learned] - 1, 0))
+        gate, other_gate = _gate(seen), _gate(np.maximum(seen[learned] - 1, 0))
+        for begin in range(0, len(learned), LEARNED_AT_ONCE):
+            some = slice(begin, begin + LEARNED_AT_ONCE)
+            inputs, gates = others[:, some], other_gate[some]
+            error = often[some] * (own[some] - _chance((weights[:, gates] * inputs).sum(axis=0)))
+            power = FORGET * power + np.bincount(gates, often[some] * (inputs * inputs).sum(axis=0), GATES) + 1
+            for order in range(ORDERS):
+                weights[order] += RATE * np.bincount(gates, error * inputs[order], GATES) / power
+        trust = np.full(GATES * STEPS, 50.0)
+        hits = trust * np.tile(_chance((np.arange(STEPS) + 0.5 - STEPS / 2) / 2), GATES)
+        met = other_gate * STEPS + _step((weights[:, other_gate] * others).sum(axis=0))
+        refined = (hits + np.bincount(met, often * own, len(hits))) / (trust + np.bincount(met, often, len(hits)))
+        mixed = (weights[:, gate] * odds).sum(axis=0)
+        chance = (refined[gate * STEPS + _step(mixed)] + _chance(mixed)) / 2
+        total += np.log10(np.where(bits > 0, chance, 1 - chance))
+    return total
+
+
+def score_words(words: DataFrame) -> DataFrame:
+    """``hash``, ``count`` and ``score`` of a ``vocabulary``'s words: the log10 chance of each with its end."""
+    chunks = stored(_packed(words.where("hash != 0")))
+    letters = chunks.agg(F.coalesce(F.sum(F.length("letters")), F.lit(0))).first()[0]
+    parts = -(-letters // GRAMS_PER_PART) or 1
+
+    def weighed(row: dict) -> tuple[np.ndarray, np.ndarray]:
+        grams, starts = _grams(row["letters"])
+        return grams, np.repeat(np.frombuffer(row["counts"], np.int64), np.diff(np.append(starts, len(grams)))).astype(np.float64)
+
+    def shortened(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams, counts = weighed(row)
+                found, inverse = np.unique(grams & np.uint64(0xFFFFFF), return_inverse=True)
+                yield pa.RecordBatch.from_arrays([pa.array(found.astype(np.int64)), pa.array(np.bincount(inverse, counts))],
+                                                 ["gram", "count"])
+
+    short = (chunks.select("counts", "letters").mapInArrow(shortened, "gram long, count double")
+             .groupBy("gram").agg(F.sum("count").alias("count")).where("count > 0").toArrow().sort_by("gram"))
+    shared = words.sparkSession.sparkContext.broadcast(
+        (short.column("gram").to_numpy().astype(np.uint64), short.column("count").to_numpy()))
+
+    def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in batch.to_pylist():
+                grams, counts = weighed(row)
+                found, places, met, bounds = _dealt(grams, parts)
+                sums = np.bincount(places, counts, len(found))
+                spans = list(zip(bounds[:-1], bounds[1:]))
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(met), pa.array(np.full(len(met), row["chunk"])), pa.array([found[a:b].tobytes() for a, b in spans]),
+                     pa.array([sums[a:b].tobytes() for a, b in spans])], ["part", "chunk", "grams", "counts"])
+
+    def answered(asked: pa.Table) -> pa.Table:
+        lists = [np.frombuffer(x.as_py(), np.uint64) for x in asked.column("grams")]
+        found, inverse = np.unique(np.concatenate(lists), return_inverse=True)
+        counts = np.bincount(inverse, np.concatenate([np.frombuffer(x.as_py()) for x in asked.column("counts")]))
+        scores = mix_bits(found, counts, *shared.value).astype(np.float32)[inverse]
+        cuts = np.cumsum([0] + [len(x) for x in lists])
+        return pa.table({"part": asked.column("part"), "chunk": asked.column("chunk"),
+                         "scores": pa.array([scores[a:b].tobytes() for a, b in zip(cuts[:-1], cuts[1:])])})
+
+    def joined(chunk: pa.Table, answers: pa.Table) -> pa.Table:
+        row = chunk.to_pylist()[0]
+        grams, starts = _grams(row["letters"])
+        scores = np.concatenate([np.frombuffer(x.as_py(), np.float32) for x in answers.sort_by("part").column("scores")])
+        each = scores[_dealt(grams, parts)[1]].astype(np.float64)
+        return pa.table({"hash": np.frombuffer(row["hashes"], np.int64), "count": np.frombuffer(row["counts"], np.int64),
+                         "score": np.add.reduceat(each, starts)})
+
+    answers = (chunks.select("chunk", "counts", "letters").mapInArrow(asked, "part long, chunk long, grams binary, counts binary")
+               .groupBy("part").applyInArrow(answered, "part long, chunk long, scores binary"))
+    return chunks.groupBy("chunk").cogroup(answers.groupBy("chunk")).applyInArrow(joined, "hash long, count long, score double")
+
+
+def _frequent(words: DataFrame, most: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, int]:
+    """Hashes, counts and scores of the most frequent words, at most ``most``; and the count that all of them reach."""
     ranks = words.groupBy("count").agg(F.count("*").alias("words")).toArrow().sort_by([("count", "descending")])
-    upto = np.cumsum(ranks.column("words").to_numpy())
-    fit = int(np.searchsorted(upto, most, side="right"))
+    fit = int(np.searchsorted(np.cumsum(ranks.column("words").to_numpy()), most, side="right"))
     least = ranks.column("count")[fit - 1].as_py() if fit else (1 << 62)
-    table = words.where(F.col("count") >= least).select("hash", "count").toArrow()
-    keys, counts = table.column("hash").to_numpy().view(np.uint64), table.column("count").to_numpy()
+    table = words.where(F.col("count") >= least).select("hash", F.col("score").cast("float"), "count").toArrow()
+    keys = table.column("hash").to_numpy().view(np.uint64)
     order = np.argsort(keys)
-    return keys[order], counts[order], least
+    return keys[order], table.column("count").to_numpy()[order], table.column("score").to_numpy()[order], least
 
 
-def score_texts(docs: DataFrame, learned: DataFrame, doc_id: str = "doc_id", text: str = "text",
+def score_texts(docs: DataFrame, learn: Column, doc_id: str = "doc_id", text: str = "text",
                 frequent: int = 1 << 21) -> DataFrame:
-    """Per document of ``docs`` its scores under what the texts of ``learned`` teach.
+    """Per document its scores under what the rows where ``learn`` holds teach.
 
-    ``n_tokens``: words and one end. ``n_known``: those that ``learned`` has.
-    ``train_tokens``: all tokens of ``learned``. ``base_score``: log10 chance by
+    ``n_tokens``: words and one end. ``n_known``: those that the learned rows have.
+    ``train_tokens``: all their tokens. ``base_score``: log10 chance by
     single-token frequencies, each raised by 0.1. ``score``: log10 chance of the
-    text under the bit mixer; ``bits_per_byte`` is the same by length. Counts of
-    the ``frequent`` most frequent words are sent to all tasks, others are
-    joined. A null text counts as empty. Repeated rows each give a row; further
-    columns are left out.
+    text under the bit mixer; ``bits_per_byte`` is the same by length. The
+    ``frequent`` most frequent words are sent to all tasks, others are joined. A
+    null text counts as empty. Repeated rows each give a row; further columns are
+    left out. An empty table gives no rows.
     """
-    spark = docs.sparkSession
-    words = vocabulary(learned, text).persist(StorageLevel.DISK_ONLY)
-    known = words.where(F.col("hash") != 0)
-    n_docs = learned.count()
-    sums = known.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count("*").alias("v")).first()
+    words = stored(vocabulary(docs, learn, text))
+    n_docs = docs.where(learn).count()
+    values = stored(score_words(words))
+    sums = values.agg(F.coalesce(F.sum("count"), F.lit(0)).alias("n"), F.count_if(F.col("count") > 0).alias("v")).first()
     n_all, distinct = sums["n"] + n_docs, sums["v"] + (1 if n_docs else 0)
     floor = float(np.log10(n_all + 0.1 * (distinct + 1)))
-    keys, counts, least = _frequent(known, frequent)
-    shared = spark.sparkContext.broadcast((train_bit_mixer(words), keys, counts))
+    spaces = {r["word"][0]: r["count"] for r in words.where("hash = 0").collect()}
+    shares = np.array([spaces.get(c, 0) + 0.5 for c in WHITE_SPACE])
+    separators = np.zeros(256)
+    separators[list(WHITE_SPACE)] = np.log10(shares / shares.sum())
+    keys, counts, scores, least = _frequent(values, frequent)
+    shared = docs.sparkSession.sparkContext.broadcast((keys, np.log10(counts + 0.1).astype(np.float64) - floor, counts > 0, scores))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     key = rows.schema["doc_id"].dataType.simpleString()
-    kinds = (f"row long, hash long, tokens long, known long, base double, doc_id {key}, score double, bytes long")
+    names = ["row", "hash", "tokens", "known", "base", "score", "doc_id", "bytes"]
 
     def scored(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        mixer, keys, counts = shared.value
+        keys, chances, learned, scores = shared.value
         row = TaskContext.get().partitionId() << 40
-        met, met_scores = np.zeros(0, np.uint64), np.zeros(0)
         for batch in slices(batches, "text", SLICE_BYTES):
             texts, n = batch.column("text"), len(batch)
-            found, first, inverse, _, words = _word_counts(texts)
+            words = words_of(texts, lower=True)
             owners = words.owners()
-            place = np.minimum(np.searchsorted(met, found), max(0, len(met) - 1))
-            old = met[place] == found if len(met) else np.zeros(len(found), bool)
-            values = np.zeros(len(found))
-            values[old] = met_scores[place[old]]
-            values[~old] = mixer.word_scores(_bytes(texts, words, first[~old]))
-            if len(met) < 1 << 21:
-                met, met_scores = np.concatenate([met, found[~old]]), np.concatenate([met_scores, values[~old]])
-                order = np.argsort(met, kind="stable")
-                met, met_scores = met[order], met_scores[order]
             raw, at = utf8_buffer(texts)
-            spaces = np.concatenate([[0.0], np.cumsum(mixer.separators[raw])])
-            scores = np.bincount(owners, values[inverse], n) + spaces[at[1:]] - spaces[at[:-1]]
+            gaps = np.concatenate([[0.0], np.cumsum(separators[raw])])
+            found, inverse = np.unique(words.hashes, return_inverse=True)
             place = np.minimum(np.searchsorted(keys, found), max(0, len(keys) - 1))
             common = keys[place] == found if len(keys) else np.zeros(len(found), bool)
-            chance = np.where(common, np.log10((counts[place] if len(keys) else 0) + 0.1) - floor, 0.0)
-            base = np.bincount(owners, chance[inverse], n) + np.log10(n_docs + 0.1) - floor
-            seen = np.bincount(owners, common[inverse], n).astype(np.int64) + (n_docs > 0)
+
+            def summed(of: np.ndarray) -> np.ndarray:
+                each = np.zeros(len(found))
+                each[common] = of[place[common]]
+                return np.bincount(owners, each[inverse], n)
+
             ids = row + np.arange(n)
             row += n
             yield pa.RecordBatch.from_arrays(
                 [pa.array(ids), pa.array(mix(ids.astype(np.uint64)).view(np.int64)), pa.array(np.diff(words.bounds) + 1),
-                 pa.array(seen), pa.array(base), batch.column("doc_id"), pa.array(scores), pa.array(np.diff(at))],
-                names)
+                 pa.array(summed(learned).astype(np.int64) + (n_docs > 0)), pa.array(summed(chances) + np.log10(n_docs + 0.1) - floor),
+                 pa.array(summed(scores) + gaps[at[1:]] - gaps[at[:-1]]), batch.column("doc_id"), pa.array(np.diff(at))], names)
             rare = ~common[inverse]
             if rare.any():
-                blank = [pa.nulls(int(rare.sum()), kind) for kind in (pa.int64(), pa.int64(), pa.float64(),
-                                                                      batch.column("doc_id").type, pa.float64(), pa.int64())]
+                kinds = [pa.int64(), pa.int64(), pa.float64(), pa.float64(), batch.column("doc_id").type, pa.int64()]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(ids[owners[rare]]), pa.array(words.hashes[rare].view(np.int64)), *blank], names)
-
-    names = ["row", "hash", "tokens", "known", "base", "doc_id", "score", "bytes"]
-    tokens = rows.mapInArrow(scored, kinds)
-    others = known.where(F.col("count") < least).select("hash", "count")
-    chance = F.coalesce("base", F.log10(F.coalesce("count", F.lit(0)) + F.lit(0.1)) - floor)
-    seen = F.coalesce("known", F.when(F.col("count").isNotNull(), 1).otherwise(0))
-    joined = tokens.join(others, "hash", "left").select("row", chance.alias("base"), seen.alias("known"), "tokens",
-                                                        "doc_id", "score", "bytes")
+                    [pa.array(ids[owners[rare]]), pa.array(words.hashes[rare].view(np.int64)),
+                     *[pa.nulls(int(rare.sum()), kind) for kind in kinds]], names)
+
+    tokens = rows.mapInArrow(scored, f"row long, hash long, tokens long, known long, base double, score double, doc_id {key}, bytes long")
+    others = values.where(F.col("count") < least).select("hash", "count", F.col("score").alias("word_score"))
+    joined = tokens.join(others, "hash", "left").select(
+        "row", F.coalesce("base", F.log10(F.col("count") + F.lit(0.1)) - floor).alias("base"),
+        F.coalesce("known", (F.col("count") > 0).cast("long")).alias("known"), F.coalesce("score", "word_score").alias("score"),
+        "tokens", "doc_id", "bytes")
     return (joined.groupBy("row").agg(F.max("doc_id").alias("doc_id"), F.max("tokens").alias("n_tokens"),
                                       F.sum("known").alias("n_known"), F.sum("base").alias("base_score"),
-                                      F.max("score").alias("score"), F.max("bytes").alias("bytes"))
+                                      F.sum("score").alias("score"), F.max("bytes").alias("bytes"))
             .select("doc_id", "n_tokens", "n_known", F.lit(n_all).cast("long").alias("train_tokens"), "base_score", "score",
                     (-F.col("score") * float(np.log2(10)) / F.greatest("bytes", F.lit(1))).alias("bits_per_byte")))

@@ -72,7 +72,7 @@ def repeated_passages(spark: SparkSession, folder: str) -> DataFrame:
 def text_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Log probabilities of all texts under a model of nine tenths of them."""
     docs = documents(spark, folder)
-    scored = score_texts(docs, docs.where(fold(10) != 0))
+    scored = score_texts(docs, fold(10) != 0)
     return scored.select("doc_id", (fold(10) == 0).alias("held_out"), "n_tokens", "n_known", "train_tokens",
                          "base_score", "score", "bits_per_byte")
 
