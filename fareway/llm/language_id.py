@@ -53,7 +53,9 @@ class LanguageModel:
     temperature: float
 
     def predict(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """Per text the language's number and its calibrated probability."""
+        """Per text the language's number and its calibrated probability; 0 and 0 if no language was learned."""
+        if not self.languages:
+            return np.zeros(len(texts), np.int64), np.zeros(len(texts))
         total = np.zeros((len(texts), len(self.languages)))
         seen = np.zeros(len(texts))
         for hashed, (begin, end) in subwords(texts):
@@ -80,11 +82,9 @@ def _sample(docs: DataFrame, per_language: int) -> pa.Table:
     """Languages and subword counts of about ``per_language`` documents of each language, spread by their ids."""
     labelled = docs.where("text IS NOT NULL AND lang IS NOT NULL")
     counts = {r["lang"]: r["count"] for r in labelled.groupBy("lang").count().collect()}
-    if not counts:
-        raise ValueError("no document has both a text and a language to learn from")
     share = F.create_map(*[F.lit(x) for lang, n in counts.items() for x in (lang, per_language / n)])
     dealt = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / float(1 << 30)
-    chosen = labelled.where(dealt < share[F.col("lang")]).select("lang", "text")
+    chosen = labelled.where(dealt < share[F.col("lang")] if counts else F.lit(False)).select("lang", "text")
 
     def counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in slices(batches, "text"):
@@ -104,11 +104,16 @@ def _sample(docs: DataFrame, per_language: int) -> pa.Table:
 def train_language_model(docs: DataFrame, per_language: int = 800, width: int = 16, epochs: int = 6,
                          rate: float = 20.0, seed: int = 7, doc_id: str = "doc_id", text: str = "text",
                          lang: str = "lang") -> LanguageModel:
-    """Learn from about ``per_language`` documents of each language; that bounds what the driver gets."""
+    """Learn from about ``per_language`` documents of each language; that bounds what the driver gets.
+
+    Without any document that has a text and a language, the model tells none.
+    """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
     table = _sample(named, per_language).sort_by("lang")
     names = table.column("lang").to_pylist()
     languages = sorted(set(names))
+    if not languages:
+        return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     labels = np.searchsorted(languages, names)
     rows = [(np.asarray(k, dtype=np.int64), np.asarray(v, dtype=np.float32))
             for k, v in zip(table.column("subwords").to_numpy(), table.column("shares").to_numpy())]
@@ -147,7 +152,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel, doc_id: str = "doc
 
     ``lang_pred`` is ``und`` with score 0 where the text is null or has no letter,
     and ``und`` with the score kept where that is under ``least_score``. Repeated
-    rows each give a row; further columns are left out.
+    rows each give a row; further columns are left out. An empty table gives no rows.
     """
     has_letter = F.coalesce(F.col(text).rlike(r"\p{L}"), F.lit(False))
     rows = docs.select(F.col(doc_id).alias("doc_id"), F.when(has_letter, F.col(text)).alias("text"))
