@@ -32,12 +32,12 @@ def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -
 
     Documents are told apart by id and text, so different texts under one id all stay.
     """
-    own = docs.where("doc_id IS NOT NULL").withColumn("own_key", F.xxhash64("doc_id", "text"))
-    groups = (similar_groups(own.select(F.col("own_key").alias("doc_id"), "text"))
+    own = docs.where("doc_id IS NOT NULL").select(F.xxhash64("doc_id", "text").alias("own_key"), F.struct(*docs.columns).alias("doc"))
+    groups = (similar_groups(own.select(F.col("own_key").alias("doc_id"), "doc.text"))
               .select(F.col("doc_id").alias("own_key"), "component_id").distinct())
-    first = (own.select("own_key", "doc_id").join(groups, "own_key").groupBy("component_id")
+    first = (own.select("own_key", "doc.doc_id").join(groups, "own_key").groupBy("component_id")
              .agg(F.min(F.struct("doc_id", "own_key")).alias("first")).select("first.own_key"))
-    kept = own.join(first, "own_key", "left_semi").dropDuplicates(["own_key"]).select(*docs.columns)
+    kept = own.join(first, "own_key", "left_semi").dropDuplicates(["own_key"]).select("doc.*")
     return kept.unionByName(docs.where("doc_id IS NULL"))
 
 
