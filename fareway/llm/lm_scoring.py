@@ -36,9 +36,9 @@ STEPS = 32  # of the refining table
 LEARNED_AT_ONCE = 2048
 RATE = 2.0
 FORGET = 0.95
-WORDS_PER_CHUNK = 1 << 17
-GRAMS_PER_PART = 1 << 20
-SLICE_BYTES = 4 << 20
+WORDS_PER_CHUNK = 1 << 16
+GRAMS_PER_PART = 1 << 18
+SLICE_BYTES = 2 << 20
 WORD_END = 32
 A_TO_LOWER = np.array([c + 32 if 65 <= c <= 90 else c for c in range(256)], dtype=np.uint8)
 
