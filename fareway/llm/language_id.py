@@ -115,8 +115,11 @@ def train_language_model(docs: DataFrame, per_language: int = 800, width: int =
     if not languages:
         return LanguageModel([], np.zeros((1 << TABLE_BITS, 0), np.float32), np.zeros(0, np.float32), 1.0)
     labels = np.searchsorted(languages, names)
-    rows = [(np.asarray(k, dtype=np.int64), np.asarray(v, dtype=np.float32))
-            for k, v in zip(table.column("subwords").to_numpy(), table.column("shares").to_numpy())]
+    subword_lists, share_lists = (table.column(c).combine_chunks() for c in ("subwords", "shares"))
+    del table
+    cuts = subword_lists.offsets.to_numpy()
+    keys, shares = subword_lists.values.to_numpy(), share_lists.values.to_numpy()
+    rows = [(keys[a:b], shares[a:b]) for a, b in zip(cuts[:-1], cuts[1:])]
     random = np.random.default_rng(seed)
     order = random.permutation(len(rows))
     held = order[:len(rows) // 5]
