@@ -109,7 +109,14 @@ def train_language_model(docs: DataFrame, per_language: int = 800, width: int =
     Without any document that has a text and a language, the model tells none.
     """
     named = docs.select(F.col(doc_id).alias("doc_id"), F.col(text).alias("text"), F.col(lang).alias("lang"))
-    table = _sample(named, per_language).sort_by("lang")
+    model = _fit(_sample(named, per_language), width, epochs, rate, seed)
+    pa.default_memory_pool().release_unused()  # what the sample took stays with the driver otherwise
+    return model
+
+
+def _fit(table: pa.Table, width: int, epochs: int, rate: float, seed: int) -> LanguageModel:
+    """Train on sampled subword counts and calibrate on a part that training does not see."""
+    table = table.sort_by("lang")
     names = table.column("lang").to_pylist()
     languages = sorted(set(names))
     if not languages:
