@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import gzip
+import threading
 
 from fareway.schemas import GREEN, YELLOW
 
@@ -42,3 +43,13 @@ def green_row(vendor="2", pickup="2025-11-03 10:00:00", dropoff="2025-11-03 10:1
 
 YELLOW_HEADER = YELLOW.names
 GREEN_HEADER = GREEN.names
+
+
+def meeting(job, parties: int):
+    """``job``, each call of which goes on only once ``parties`` calls have begun."""
+    barrier = threading.Barrier(parties, timeout=60)
+
+    def met(*args, **kwargs):
+        barrier.wait()
+        return job(*args, **kwargs)
+    return met

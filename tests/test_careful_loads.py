@@ -12,9 +12,10 @@ from pyspark.sql import functions as F
 from fareway.plans import loads
 from fareway.plans.star import answer_star_questions
 from fareway.sinks.tables import read_current
+from fareway.sources import inference
 from fareway.sources.inference import load_undeclared
 from fareway.sources.mirror import RecordCounter, mirror_files, request_for
-from tests.helpers import YELLOW_HEADER, write_csv, yellow_row
+from tests.helpers import YELLOW_HEADER, meeting, write_csv, yellow_row
 
 
 def test_only_clean_files_are_published(spark, scratch):
@@ -31,6 +32,12 @@ def test_only_clean_files_are_published(spark, scratch):
                      (names["2021-04"], "replaced", 0, names["2021-04"], 3), (names["2021-05"], "replaced", 0, names["2021-05"], 0)]
 
 
+def test_files_are_checked_at_the_same_time(spark, scratch, monkeypatch):
+    paths = [write_csv(f"{scratch}/yellow_tripdata_2021-0{m}.csv.gz", YELLOW_HEADER, [yellow_row()] * m) for m in (3, 1, 2)]
+    monkeypatch.setattr(loads, "read_with_surplus", meeting(loads.read_with_surplus, 3))
+    assert [r["table_rows"] for r in loads.refresh_in_turn(spark, paths, f"{scratch}/table").collect()] == [3, 1, 2]
+
+
 def test_safe_refresh_equals_the_plain_one(spark, scratch):
     path = write_csv(f"{scratch}/yellow_tripdata_2021-01.csv.gz", YELLOW_HEADER, [yellow_row(pu=str(i), flag="N ") for i in range(50)])
     plain = loads.refresh_month_csv(spark, path, f"{scratch}/plain")
