@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fareway.functions.typing import null_if_token
-from fareway.sinks.tables import replace_table
+from fareway.session import side_by_side
+from fareway.sinks.tables import new_version, replace_table
 from fareway.sources.csv import read_name_bound
 
 _INTEGER = r"^[ \t]*[+-]?[0-9]+[ \t]*$"
@@ -74,10 +75,16 @@ def load_undeclared(spark: SparkSession, paths: list[str], target: str) -> DataF
         types = {}
         for row in infer_types(read_name_bound(spark, files), list(columns)).collect():  # a row for each file and column
             types.setdefault(row["file_name"], {})[row["column_name"]] = (row["data_type"], row["non_null_count"])
-        for path in files:
+
+        def store(job: tuple[int, str]) -> list[tuple]:
+            turn, path = job
             name = path.rstrip("/").rsplit("/", 1)[-1].removesuffix(".gz")
             own = types.get(name, dict.fromkeys(columns, ("double", 0)))
             typed = read_name_bound(spark, path).select(*[typed_value(F.col(f"`{c}`"), own[c][0]).alias(c) for c in columns])
-            replace_table(typed, f"{target.rstrip('/')}/{name}")
-            found += [(name, i + 1, c, *own[c]) for i, c in enumerate(columns)]
+            table = f"{target.rstrip('/')}/{name}"
+            replace_table(typed, table, version=new_version(table, turn))
+            return [(name, i + 1, c, *own[c]) for i, c in enumerate(columns)]
+
+        for schema in side_by_side(spark, store, list(enumerate(files))):
+            found += schema
     return spark.createDataFrame(found, "file_name string, position int, column_name string, data_type string, non_null_count bigint")

@@ -122,6 +122,13 @@ def test_files_with_equal_headers_have_their_own_types(spark, scratch):
                      ("none.csv", "id"): "double", ("none.csv", "a b"): "double"}
 
 
+def test_undeclared_files_are_stored_at_the_same_time(spark, scratch, monkeypatch):
+    paths = [write_csv(f"{scratch}/{name}.csv.gz", ["id"], [[name]]) for name in ("x", "1")]
+    monkeypatch.setattr(inference, "replace_table", meeting(inference.replace_table, 2))
+    assert [r["data_type"] for r in load_undeclared(spark, paths, f"{scratch}/t").collect()] == ["string", "bigint"]
+    assert [read_current(spark, f"{scratch}/t/{name}.csv").first()[0] for name in ("x", "1")] == ["x", 1]
+
+
 def test_questions_on_loaded_tables(spark, small, scratch):
     trips = spark.read.parquet(f"{small}/green_trips.parquet")
     row = trips.limit(1).drop("source_file")
