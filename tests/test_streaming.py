@@ -6,11 +6,11 @@ import os
 
 from pyspark.sql import functions as F
 
-from fareway.plans import demand
+from fareway.plans import demand, loads
 from fareway.schemas import GREEN, YELLOW
 from fareway.streaming import jobs as streams
 from tests.conftest import rows_of
-from tests.helpers import GREEN_HEADER, YELLOW_HEADER, green_row, write_csv, yellow_row
+from tests.helpers import GREEN_HEADER, YELLOW_HEADER, green_row, meeting, write_csv, yellow_row
 
 
 def land(folder, name, header, rows, stamp):
@@ -36,6 +36,14 @@ def arrivals(folder):
     ]
 
 
+def test_a_late_file_is_staged_beside_the_others(spark, scratch, monkeypatch):
+    for f in arrivals(f"{scratch}/src")[:2]:
+        land(f"{scratch}/landing", *f)
+    monkeypatch.setattr(loads, "read_positional", meeting(loads.read_positional, 2))
+    report = streams.stream_month_loads(spark, f"{scratch}/landing", f"{scratch}/tables", f"{scratch}/ck")
+    assert rows_of(report.collect()) == [("yellow_tripdata_2020-12.csv", 1, "loaded"), ("yellow_tripdata_2021-01.csv", 2, "loaded")]
+
+
 def test_month_arrivals_resume_like_one_run(spark, scratch):
     files = arrivals(f"{scratch}/src")
     # One uninterrupted run.
