@@ -46,6 +46,21 @@ def test_merge_minimum_is_a_hash_aggregate(spark):
     assert "HashAggregate" in text and "SortAggregate" not in text
 
 
+def test_merge_leaves_rows_where_they_are_when_few_ids_are_contested(spark, scratch, monkeypatch):
+    from fareway.plans import loads
+
+    staged = spark.createDataFrame([("a", "f1"), ("a", "f1"), ("a", "f2"), ("b", "f2"), ("c", "f2"), ("c", "f2"), ("d", "f3"), (None, "f1")],
+                                   "unique_row_id string, filename string")
+    history = spark.createDataFrame([("b",), ("e",)], "unique_row_id string")
+    expected = [("a", "f1"), ("a", "f1"), ("c", "f2"), ("c", "f2")]
+    few = loads.first_file_rows(staged, history, ["f1", "f2"], f"{scratch}/few")
+    assert sorted(tuple(r) for r in few.collect()) == expected
+    assert "Exchange hashpartitioning" not in plan_text(few)
+    monkeypatch.setattr(loads, "MOST_IDS_SENT", 1)
+    many = loads.first_file_rows(staged, history, ["f1", "f2"], f"{scratch}/many")
+    assert sorted(tuple(r) for r in many.collect()) == expected
+
+
 def test_history_counts_read_partitions_only(spark, scratch):
     from fareway.plans import loads
     from fareway.schemas import YELLOW
