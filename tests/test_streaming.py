@@ -128,6 +128,17 @@ def test_row_quarantine_splits_every_row(spark, scratch):
     assert dict(clean.dtypes)["passenger_count"] == "int"
 
 
+def test_row_quarantine_reads_a_file_on_every_core(spark, scratch, monkeypatch):
+    from fareway.sinks.tables import committed_or_listed
+
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", property(lambda _: 6))
+    for month in range(1, 7):
+        land(f"{scratch}/landing", f"yellow_tripdata_2021-{month:02}.csv", YELLOW_HEADER, [yellow_row(fare="")], 1_600_000_000 + month)
+    bad = streams.stream_row_quarantine(spark, f"{scratch}/landing", f"{scratch}/clean", f"{scratch}/q", f"{scratch}/ck")
+    assert bad.count() == 6
+    assert committed_or_listed(spark, f"{scratch}/q", "batch_id=") == ["batch_id=0"]
+
+
 def test_arrivals_group_into_ascending_runs_per_dataset():
     from pyspark.sql import Row
 
