@@ -18,11 +18,12 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fareway.llm.words import SLICE_BYTES, slices, utf8_buffer
+from fareway.llm.words import slices, utf8_buffer
 
 UNKNOWN = "und"
 SUBWORD_LENGTHS = (2, 4)
 TABLE_BITS = 16
+SUMMED_AT_ONCE = 1 << 18  # subwords whose scores are in memory together
 
 _SPACE = 32
 # A-Z as a-z; everything in ASCII that is no letter as one space.
@@ -59,8 +60,8 @@ class LanguageModel:
         total = np.zeros((len(texts), len(self.languages)))
         seen = np.zeros(len(texts))
         for hashed, (begin, end) in subwords(texts):
-            for low in range(0, len(hashed), SLICE_BYTES):  # a long text's subwords are summed in parts
-                part = self.scores[hashed[low:low + SLICE_BYTES]]
+            for low in range(0, len(hashed), SUMMED_AT_ONCE):
+                part = self.scores[hashed[low:low + SUMMED_AT_ONCE]]
                 first, last = np.clip(begin - low, 0, len(part)), np.clip(end - low, 0, len(part))
                 filled = np.flatnonzero(last > first)
                 if len(filled):
