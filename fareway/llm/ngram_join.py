@@ -31,6 +31,7 @@ from fareway.llm.words import mix, shingle_sets, slices, words_of
 HUBS = 32
 HUB_ROUNDS = 2
 NEAREST = 3  # hubs that a document is compared with exactly
+FIRST_KEYS = 8
 SKETCH_WORDS = 8
 SKETCH = [f"s{i}" for i in range(SKETCH_WORDS)]
 NO_ID = -(1 << 63)
@@ -117,7 +118,8 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     Every round gives each id the smallest component around it and then that
     component's own, so paths shorten quickly. It ends when nothing changes.
     """
-    both = stored(links.select("a", "b").union(links.select("b", "a")).distinct())
+    ways = F.array(F.struct("a", "b"), F.struct(F.col("b").alias("a"), F.col("a").alias("b")))
+    both = stored(links.select(F.explode(ways).alias("way")).select("way.*").distinct())
     found = both.select(F.col("a").alias("id")).distinct().withColumn("component", F.col("id"))
     while True:
         near = (both.join(found, F.col("b") == F.col("id")).groupBy("a").agg(F.min("component").alias("near")))
@@ -132,6 +134,14 @@ def components(nodes: DataFrame, links: DataFrame) -> DataFrame:
     return nodes.join(found, "id", "left").select("id", F.coalesce("component", "id").alias("component"))
 
 
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """``groups``, an ``id`` and its ``component`` each, after ``links`` have joined some: only links between different groups are followed."""
+    ends = (links.join(groups.alias("x"), F.col("a") == F.col("x.id")).join(groups.alias("y"), F.col("b") == F.col("y.id"))
+            .where("x.component != y.component").select(F.col("x.component").alias("a"), F.col("y.component").alias("b")))
+    tops = components(groups.select(F.col("component").alias("id")).distinct(), ends)
+    return stored(groups.alias("g").join(tops.alias("t"), F.col("g.component") == F.col("t.id")).select("g.id", "t.component"))
+
+
 def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
     """Per document: ``n_shingles``, the size of its set of ``words``-grams, and ``component_id``.
 
@@ -188,16 +198,16 @@ def similar_groups(docs: DataFrame, words: int = 5, percent: int = 80, doc_id: s
 
     entries = stored(entries.join(candidates.select("id", *SKETCH), "id"))
     few, many = entries.where(F.col("docs") <= FREQUENT), entries.where(F.col("docs") > FREQUENT)
-    links = stored(_links(_pairs(few, few, F.col("x.id") < F.col("y.id"), percent), candidates, percent))
-    ids = entries.select("id").distinct()
+    groups = stored(components(candidates.select("id"), _links(_pairs(few, few, F.col("x.id") < F.col("y.id"), percent), candidates, percent)))
     for _ in range(HUB_ROUNDS):
-        grouped = _still_apart(many, components(ids, links))
-        to_hubs = _pairs(*_hubs(grouped), F.col("x.component") != F.col("y.component"), percent)
-        links = stored(links.union(_links(_nearest(to_hubs), candidates, percent)))
-    rest = stored(_still_apart(many, components(ids, links)))
-    links = links.union(_links(_pairs(rest, rest, F.col("x.component") < F.col("y.component"), percent), candidates, percent))
+        to_hubs = _pairs(*_hubs(_still_apart(many, groups)), F.col("x.component") != F.col("y.component"), percent)
+        groups = _merged(groups, _links(_nearest(to_hubs), candidates, percent))
+    rest = stored(_with_first_keys(_still_apart(many, groups)))
+    apart = (F.col("x.component") < F.col("y.component")) & _under_first_common_key()
+    groups = _merged(groups, _links(_pairs(rest, rest, apart, percent), candidates, percent))
     known = sizes.where(F.col("id") != NO_ID).select("id").distinct()
-    groups = components(known, links.union(same))
+    joined = groups.where("id != component").select(F.col("component").alias("a"), F.col("id").alias("b"))
+    groups = components(known, joined.union(same))
     return (sizes.join(groups, "id", "left")
             .select(F.when(F.col("id") != NO_ID, F.col("id")).alias("doc_id"), F.col("n").alias("n_shingles"),
                     F.col("component").alias("component_id")))
@@ -210,6 +220,22 @@ def _still_apart(entries: DataFrame, groups: DataFrame) -> DataFrame:
     return grouped.join(mixed.select("key"), "key", "left_semi")
 
 
+def _with_first_keys(entries: DataFrame) -> DataFrame:
+    """Entries with ``first``, the smallest few keys of their document."""
+    first = entries.groupBy("id").agg(F.slice(F.sort_array(F.collect_set("key")), 1, FIRST_KEYS).alias("first"))
+    return entries.join(first, "id")
+
+
+def _under_first_common_key() -> Column:
+    """False under a key if two documents are sure to meet under a smaller one.
+
+    Similar documents share hundreds of keys, and nearly always one of their
+    smallest few. Where they share none of those, they meet under every key.
+    """
+    common = F.array_min(F.array_intersect("x.first", "y.first"))
+    return common.isNull() | (F.col("x.key") <= common)
+
+
 def _hubs(entries: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Two entries of each document, and for each key a few documents that all others are compared with.
 
